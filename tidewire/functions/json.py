@@ -26,8 +26,12 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text as one JSON object; null when it is not one."""
-    return F.from_json(text, schema)
+    """Parse text as one JSON object; null when it is not one.
+
+    ``from_json`` alone gives an all-null struct (not a null) for text that
+    is not a JSON object, so the object test comes from ``json_object_keys``.
+    """
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
 
 
 def decode_payload(value: Column, schema: T.StructType) -> Column:

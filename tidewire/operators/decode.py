@@ -54,6 +54,28 @@ def decode_backfill(lines: DataFrame) -> DataFrame:
     return _flatten(parsed, OBSERVATION_PAYLOAD, F.lit(None))
 
 
+def decode_tick_lines(lines: DataFrame) -> DataFrame:
+    """Archived price-history lines (one tick JSON object per line) to bronze
+    ticks with a null ``seq``, by the same rules as :func:`decode_backfill`."""
+    kept = lines.filter(~F.col("line").rlike(r"^\s*$"))
+    parsed = kept.withColumn(PAYLOAD, parse_object(F.col("line"), TICK_PAYLOAD))
+    return _flatten(parsed, TICK_PAYLOAD, F.lit(None))
+
+
+def ticks_from_records(records: DataFrame) -> DataFrame:
+    """Tick records (ts, market_id, token_id, yes_price) from a price-history
+    source to bronze ticks with a null ``seq`` and a parsed event time."""
+    return records.select(
+        F.lit(None).cast("long").alias("seq"),
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TICK_PAYLOAD.fields],
+    ).withColumn("event_time", parse_event_time(F.col("ts")))
+
+
+def bronze_ticks(live: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Live and backfilled bronze ticks as one bag."""
+    return live.unionByName(backfill)
+
+
 def bronze_observations(live: DataFrame, backfill: DataFrame) -> DataFrame:
     """Live and backfilled bronze observations as one bag (overlaps kept)."""
     return live.unionByName(backfill)
