@@ -17,13 +17,6 @@ SLICE = "_slice"
 DEFAULT_SLICE_SECONDS = 3600
 
 
-def _order_key(time_col: str, tiebreak: str) -> Column:
-    """Sort key matching ``orderBy(time, tiebreak NULLS LAST)`` for max_by."""
-    return F.struct(
-        F.col(time_col), F.col(tiebreak).isNull().alias("_nulls_last"), F.col(tiebreak)
-    )
-
-
 def previous_in_order(
     df: DataFrame,
     key: str,
@@ -36,7 +29,9 @@ def previous_in_order(
     """Add ``out``: the ``value`` of the row just before, per ``key``, in
     (``time_col``, ``tiebreak`` nulls last) order; null for a key's first row.
 
-    ``time_col`` must be non-null on every row.
+    ``time_col`` must be non-null on every row.  The rows are shuffled once,
+    by (key, slice); the per-slice summary is read from the same shuffle
+    output, and only that summary (one row per key and slice) moves again.
     """
     slice_us = F.lit(slice_seconds * 1_000_000).cast("long")
     micros = F.unix_micros(F.col(time_col))
@@ -45,18 +40,20 @@ def previous_in_order(
     in_slice = Window.partitionBy(key, SLICE).orderBy(
         F.col(time_col).asc(), F.col(tiebreak).asc_nulls_last()
     )
-    with_prev = sliced.withColumn("_prev_in_slice", F.lag(value).over(in_slice)).withColumn(
-        "_first_in_slice", F.row_number().over(in_slice) == 1
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = (
+        sliced.withColumn("_prev_in_slice", F.lag(value).over(in_slice))
+        .withColumn("_first_in_slice", F.row_number().over(in_slice) == 1)
+        .withColumn("_slice_last", F.last(value).over(whole_slice))
     )
 
-    last_per_slice = sliced.groupBy(key, SLICE).agg(
-        F.max_by(F.col(value), _order_key(time_col, tiebreak)).alias("_last_value")
-    )
     by_slice = Window.partitionBy(key).orderBy(SLICE)
-    carry = last_per_slice.select(
-        key, SLICE, F.lag("_last_value").over(by_slice).alias("_carry")
+    carry = windowed.filter(F.col("_first_in_slice")).select(
+        key, SLICE, F.lag("_slice_last").over(by_slice).alias("_carry")
     )
 
-    joined = with_prev.join(carry, [key, SLICE], "left")
+    joined = windowed.join(carry, [key, SLICE], "left")
     prev = F.when(F.col("_first_in_slice"), F.col("_carry")).otherwise(F.col("_prev_in_slice"))
-    return joined.withColumn(out, prev).drop(SLICE, "_prev_in_slice", "_first_in_slice", "_carry")
+    return joined.withColumn(out, prev).drop(
+        SLICE, "_prev_in_slice", "_first_in_slice", "_slice_last", "_carry"
+    )

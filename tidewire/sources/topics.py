@@ -40,6 +40,17 @@ def _from_kafka(reader, servers: str, topic: str):
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has
+    cores (one small file, one row group) over all cores before the
+    CPU-heavy decode.  Large inputs already scan as many splits and are left
+    as they are, so no shuffle is added where the scan is parallel."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(
     spark: SparkSession, path: str, fmt: str = "parquet", topic: str | None = None
 ) -> DataFrame:
@@ -50,7 +61,7 @@ def read_topic(
     """
     if fmt == "kafka":
         return _from_kafka(spark.read, path, topic)
-    return spark.read.schema(TOPIC_LOG).parquet(path)
+    return spread_small_input(spark.read.schema(TOPIC_LOG).parquet(path))
 
 
 def read_topic_stream(
