@@ -103,11 +103,27 @@ def start_price_changes(
     silver_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    seed_from: str | None = None,
 ) -> StreamingQuery:
-    """Keep the silver price-changes table current from a bronze tick stream."""
-    seed = frozen_seed(spark, silver_path, checkpoint)
+    """Keep the silver price-changes table at ``silver_path`` current from a
+    bronze tick stream.
+
+    On a first start (no checkpoint yet) each market's previous price is
+    seeded from the latest row of the existing silver table ``seed_from``
+    (default: ``silver_path``).  A file-sink folder belongs to one query:
+    starting a new checkpoint on a folder another query already writes is
+    refused, because its commit log would skip the new query's batches;
+    write to a new folder and seed from the old one instead.
+    """
+    query_checkpoint = f"{checkpoint.rstrip('/')}/query"
+    if not _path_exists(spark, query_checkpoint) and _path_exists(spark, f"{silver_path}/_spark_metadata"):
+        raise RuntimeError(
+            f"{silver_path} is written by another streaming query; start this one on a new "
+            "folder and pass the old table as seed_from"
+        )
+    seed = frozen_seed(spark, seed_from or silver_path, checkpoint)
     changes = stream_price_changes(bronze_ticks, seed)
-    return _append(changes, silver_path, f"{checkpoint}/query", trigger or TICK_TRIGGER, "silver_price_changes")
+    return _append(changes, silver_path, query_checkpoint, trigger or TICK_TRIGGER, "silver_price_changes")
 
 
 def start_enrich_observations(
