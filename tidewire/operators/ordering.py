@@ -1,20 +1,22 @@
 """Previous value in order within a key, without one task per key.
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key
-to one task, so a hot key (one market can carry a large share of all ticks)
-becomes a single giant sort.  Here the order is split into time slices: the
-``lag`` runs within (key, slice), and the first row of each slice takes the
-last value of the key's previous non-empty slice, found from a small
-per-slice summary.  The result equals the plain ``lag`` exactly.
+to one task, so a hot key (one market can carry a large share of all ticks,
+or most of them in one burst) becomes a single giant sort.  Here the rows are
+first range-partitioned on the full order (key, time, tiebreak): Spark
+samples the data and cuts it into blocks of similar size, each a contiguous
+run of that order, however skewed the keys or times are.  ``lag`` runs
+within (key, block), and the first row of a key in each block takes the last
+value of the key's previous non-empty block from a small per-block summary.
+The result equals the plain ``lag`` exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
-DEFAULT_SLICE_SECONDS = 3600
+BLOCK = "_block"
 
 
 def previous_in_order(
@@ -24,36 +26,37 @@ def previous_in_order(
     tiebreak: str,
     value: str,
     out: str,
-    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the row just before, per ``key``, in
     (``time_col``, ``tiebreak`` nulls last) order; null for a key's first row.
 
-    ``time_col`` must be non-null on every row.  The rows are shuffled once,
-    by (key, slice); the per-slice summary is read from the same shuffle
-    output, and only that summary (one row per key and slice) moves again.
+    ``blocks`` is the number of range blocks (default: the session's shuffle
+    partitions).  The per-block summary is read from the same shuffle output
+    as the rows, and only that summary (at most one row per key and block)
+    moves again.
     """
-    slice_us = F.lit(slice_seconds * 1_000_000).cast("long")
-    micros = F.unix_micros(F.col(time_col))
-    sliced = df.withColumn(SLICE, ((micros - F.pmod(micros, slice_us)) / slice_us).cast("long"))
-
-    in_slice = Window.partitionBy(key, SLICE).orderBy(
-        F.col(time_col).asc(), F.col(tiebreak).asc_nulls_last()
+    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(time_col).asc(), F.col(tiebreak).asc_nulls_last()]
+    blocked = df.repartitionByRange(n, F.col(key).asc(), *order).withColumn(
+        BLOCK, F.spark_partition_id()
     )
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    in_block = Window.partitionBy(key, BLOCK).orderBy(*order)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     windowed = (
-        sliced.withColumn("_prev_in_slice", F.lag(value).over(in_slice))
-        .withColumn("_first_in_slice", F.row_number().over(in_slice) == 1)
-        .withColumn("_slice_last", F.last(value).over(whole_slice))
+        blocked.withColumn("_prev_in_block", F.lag(value).over(in_block))
+        .withColumn("_first_in_block", F.row_number().over(in_block) == 1)
+        .withColumn("_block_last", F.last(value).over(whole_block))
     )
 
-    by_slice = Window.partitionBy(key).orderBy(SLICE)
-    carry = windowed.filter(F.col("_first_in_slice")).select(
-        key, SLICE, F.lag("_slice_last").over(by_slice).alias("_carry")
+    by_block = Window.partitionBy(key).orderBy(BLOCK)
+    carry = windowed.filter(F.col("_first_in_block")).select(
+        key, BLOCK, F.lag("_block_last").over(by_block).alias("_carry")
     )
 
-    joined = windowed.join(carry, [key, SLICE], "left")
-    prev = F.when(F.col("_first_in_slice"), F.col("_carry")).otherwise(F.col("_prev_in_slice"))
+    joined = windowed.join(carry, [key, BLOCK], "left")
+    prev = F.when(F.col("_first_in_block"), F.col("_carry")).otherwise(F.col("_prev_in_block"))
     return joined.withColumn(out, prev).drop(
-        SLICE, "_prev_in_slice", "_first_in_slice", "_slice_last", "_carry"
+        BLOCK, "_prev_in_block", "_first_in_block", "_block_last", "_carry"
     )
