@@ -24,13 +24,17 @@ def _split_file(path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def _from_kafka(reader, servers: str, topic: str):
-    return (
+def _from_kafka(reader, servers: str, topic: str, max_offsets_per_trigger: int | None = None):
+    reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return (
+        reader.load()
         .select(
             F.col("offset").alias("kafka_offset"),
             F.col("partition").alias("kafka_partition"),
@@ -70,14 +74,17 @@ def read_topic_stream(
     fmt: str = "parquet",
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a topic log from its earliest message.
 
     A Parquet topic log is a folder that receives new files; a single file
-    path is followed by watching its folder for that file name.
+    path is followed by watching its folder for that file name.  The
+    per-trigger limits bound the size of a micro-batch (and with it the rows
+    one market contributes to a stateful step) when a backlog is replayed.
     """
     if fmt == "kafka":
-        return _from_kafka(spark.readStream, path, topic)
+        return _from_kafka(spark.readStream, path, topic, max_offsets_per_trigger)
     folder, name = _split_file(path)
     reader = spark.readStream.schema(TOPIC_LOG)
     if name:
