@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.labels import wind_severity
 from tidewire.functions.numeric import exact_mean_rounded, round_half_up
 from tidewire.functions.time import DEFAULT_WINDOW_SECONDS, epoch_to_timestamp, utc_date
+from tidewire.operators.stats import spread_before_expansion
 from tidewire.operators.windows import (
     STAGED_OBSERVATION_MEANS,
     observation_windows,
@@ -82,9 +83,11 @@ def pair_windows(tick_win: DataFrame, obs_win: DataFrame) -> DataFrame:
     market pairs with every location present in that window.
 
     Both sides are already aggregated to one row per window and key, so the
-    join is between two tables far smaller than the raw streams.
+    join is between two tables far smaller than the raw streams; the tick
+    side is spread over the full parallelism because the join multiplies it
+    by the locations of each window.
     """
-    return tick_win.join(obs_win, "window_ts", "inner")
+    return spread_before_expansion(tick_win, "window_ts").join(obs_win, "window_ts", "inner")
 
 
 def tick_windows_nearest(staged_ticks: DataFrame) -> DataFrame:
@@ -159,6 +162,7 @@ def moves_with_window_weather(moves: DataFrame, obs_windows: DataFrame) -> DataF
     """Every significant move beside each location's weather in the move's
     floor-aligned window; moves in windows without weather drop out."""
     keyed = moves.withColumn("window_ts", window_ts(F.col("event_time"), "floor", DEFAULT_WINDOW_SECONDS))
+    keyed = spread_before_expansion(keyed, "window_ts")
     return keyed.join(obs_windows, "window_ts", "inner").select(
         "event_time",
         "market_id",
