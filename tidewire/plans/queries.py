@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators import gold, quality, responses, silver, sketches, stats, timing, windows
+from tidewire.operators import gold, quality, responses, silver, sketches, stats, timing
 from tidewire.plans import layers
 
 # ---------------------------------------------------------------- bronze

@@ -44,14 +44,17 @@ def _from_kafka(reader, servers: str, topic: str, max_offsets_per_trigger: int |
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, key: str = "kafka_offset") -> DataFrame:
     """Spread an input that scans as fewer partitions than the cluster has
     cores (one small file, one row group) over all cores before the
     CPU-heavy decode.  Large inputs already scan as many splits and are left
-    as they are, so no shuffle is added where the scan is parallel."""
+    as they are, so no shuffle is added where the scan is parallel.
+
+    Hashing on the (unique) offset spreads rows evenly and deterministically,
+    without the local sort a round-robin repartition needs for retries."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
