@@ -28,6 +28,8 @@ def test_layer_jobs_write_what_the_queries_return(spark, scratch, small_dir):
 
     jobs.write_serving_tables(spark, ticks_path, obs_path, f"{scratch}/serving")
     price, weather = jobs.read_serving_tables(spark, f"{scratch}/serving")
+    assert price.filter("window_time != timestamp_seconds(window_ts)").count() == 0
+    price, weather = price.drop("window_time"), weather.drop("window_time")
     assert price.exceptAll(queries.tick_windows(spark, small_dir)).count() == 0
     assert weather.exceptAll(queries.serving_weather_windows(spark, small_dir)).count() == 0
 

@@ -36,6 +36,24 @@ def round_half_up(x: Column, places: int) -> Column:
     return F.round(x, places)
 
 
+def price_change(price: Column, previous: Column) -> Column:
+    """Tick-to-tick change: the double difference at 4 places (exact binary
+    value, ties to even)."""
+    return round_half_even_exact(price - previous, 4)
+
+
+def price_change_pct(price: Column, previous: Column) -> Column:
+    """Percent change: (price - previous) / previous * 100 in that order, from
+    the unrounded difference, at 2 places; null when ``previous`` is 0."""
+    pct = F.when(previous != 0, (price - previous) / previous * F.lit(100.0))
+    return round_half_even_exact(pct, 2)
+
+
+def magnitude(x: Column, places: int = 2) -> Column:
+    """Absolute value, rounded half up to ``places``."""
+    return round_half_up(F.abs(x), places)
+
+
 def _scaled(x: Column) -> Column:
     """``x`` as an exact integer count of 10^-EXACT_SCALE units."""
     return F.round(x * F.lit(10.0**EXACT_SCALE)).cast("decimal(38,0)")

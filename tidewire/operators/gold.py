@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.labels import wind_severity
-from tidewire.functions.numeric import exact_mean_rounded, round_half_up
+from tidewire.functions.numeric import exact_mean_rounded, magnitude, round_half_up
 from tidewire.functions.time import DEFAULT_WINDOW_SECONDS, epoch_to_timestamp, utc_date
 from tidewire.operators.stats import spread_before_expansion
 from tidewire.operators.windows import (
@@ -63,7 +63,7 @@ def significant_moves(
     magnitude at 2 places; sorted by event time when ``sort``."""
     moves = (
         silver_ticks.filter(is_significant(threshold=threshold))
-        .withColumn("abs_change_pct", round_half_up(F.abs(F.col("price_change_pct")), 2))
+        .withColumn("abs_change_pct", magnitude(F.col("price_change_pct"), 2))
         .select(*MOVE_COLUMNS)
     )
     return moves.orderBy("event_time") if sort else moves

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.labels import pressure_anomaly, price_direction, wind_severity
-from tidewire.functions.numeric import round_half_even_exact
+from tidewire.functions.numeric import price_change, price_change_pct
 from tidewire.operators.ordering import previous_in_order
 from tidewire.schemas import SILVER_OBSERVATION_COLUMNS, SILVER_TICK_COLUMNS
 
@@ -29,11 +29,10 @@ def apply_change_columns(with_prev: DataFrame) -> DataFrame:
     places, null when the previous price is 0; the direction follows the sign
     of the rounded change.
     """
-    diff = F.col("yes_price") - F.col("prev_price")
-    pct = F.when(F.col("prev_price") != 0, diff / F.col("prev_price") * F.lit(100.0))
+    price, previous = F.col("yes_price"), F.col("prev_price")
     return (
-        with_prev.withColumn("price_change", round_half_even_exact(diff, 4))
-        .withColumn("price_change_pct", round_half_even_exact(pct, 2))
+        with_prev.withColumn("price_change", price_change(price, previous))
+        .withColumn("price_change_pct", price_change_pct(price, previous))
         .withColumn("price_direction", price_direction(F.col("price_change")))
         .select(*SILVER_TICK_COLUMNS)
     )

@@ -10,6 +10,7 @@ written table, so the write path itself is what gets checked.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewire.operators import decode, gold, quality, responses, silver, windows
 from tidewire.plans import layers
@@ -123,12 +124,15 @@ def write_serving_tables(
 
 
 def read_serving_tables(spark: SparkSession, serving_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two serving tables, reading only the columns the dashboard uses."""
+    """The two serving tables, reading only the columns the dashboard uses,
+    each with the window as a UTC instant (``window_time``)."""
+    window_time = F.timestamp_seconds(F.col("window_ts")).alias("window_time")
     price = read_table(spark, f"{serving_dir}/price_windows").select(
-        "window_ts", "market_id", "avg_yes_price", "tick_count"
+        "window_ts", "market_id", "avg_yes_price", "tick_count", window_time
     )
     weather = read_table(spark, f"{serving_dir}/weather_windows").select(
-        "window_ts", "location_id", "avg_pressure", "avg_wind_speed", "avg_humidity", "avg_temperature"
+        "window_ts", "location_id", "avg_pressure", "avg_wind_speed", "avg_humidity", "avg_temperature",
+        window_time,
     )
     return price, weather
 

@@ -78,6 +78,32 @@ def start_topic_ingest(
     return _append(stream, bronze_path, checkpoint, trigger, f"ingest_{kind}")
 
 
+def start_ingest(
+    spark: SparkSession,
+    sources: dict[str, str],
+    bronze_root: str,
+    checkpoint_root: str,
+    fmt: str = "parquet",
+    topics: dict[str, str] | None = None,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Start the two independent ingest queries ('price' and 'weather'), each
+    with its own checkpoint; wait on them with ``spark.streams.awaitAnyTermination()``."""
+    return [
+        start_topic_ingest(
+            spark,
+            sources[kind],
+            kind,
+            f"{bronze_root}/{kind}",
+            f"{checkpoint_root}/ingest_{kind}",
+            fmt,
+            (topics or {}).get(kind),
+            trigger,
+        )
+        for kind in ("price", "weather")
+    ]
+
+
 # ------------------------------------------------------------------ silver
 
 
