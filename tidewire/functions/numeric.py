@@ -85,9 +85,11 @@ def exact_mean_rounded(x: Column, places: int) -> Column:
 def pearson(y: Column, x: Column) -> Column:
     """Aggregate: Pearson correlation over rows where both are non-null.
 
-    Null (never an error) with fewer than two pairs or a constant side.
+    Null (never an error) with fewer than two pairs or a constant side;
+    clamped to [-1, 1] against floating-point overshoot.
     """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
 
 
 def fit_slope(y: Column, x: Column) -> Column:
