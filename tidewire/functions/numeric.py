@@ -89,7 +89,7 @@ def pearson(y: Column, x: Column) -> Column:
     clamped to [-1, 1] against floating-point overshoot.
     """
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def fit_slope(y: Column, x: Column) -> Column:
