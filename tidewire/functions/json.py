@@ -34,6 +34,21 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
 
 
+def object_or_null(parsed: Column, text: Column, schema: T.StructType) -> Column:
+    """``parsed`` (the ``from_json`` of ``text``) when ``text`` is a JSON
+    object, else null.
+
+    Any non-null field proves an object (a syntax error yields no field at
+    all), so ``json_object_keys`` only runs for rows where every field is
+    null: a second parse for a handful of rows instead of every row.
+    """
+    any_field = None
+    for field in schema.fields:
+        present = parsed[field.name].isNotNull()
+        any_field = present if any_field is None else (any_field | present)
+    return F.when(any_field, parsed).when(F.json_object_keys(text).isNotNull(), parsed)
+
+
 def decode_payload(value: Column, schema: T.StructType) -> Column:
     """Binary message value to a struct under ``schema`` (null when unusable)."""
     return parse_object(payload_text(value), schema)

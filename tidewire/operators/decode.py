@@ -11,28 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.functions.json import decode_payload, parse_object
+from tidewire.functions.json import object_or_null, payload_text
 from tidewire.functions.time import parse_event_time
 from tidewire.schemas import OBSERVATION_PAYLOAD, TICK_PAYLOAD
 
 PAYLOAD = "_payload"
 
 
-def with_parsed(df: DataFrame, parsed: F.Column) -> DataFrame:
-    """``df`` plus the parsed struct ``parsed`` as column ``_payload``, parsed
-    once per row.
+def with_parsed(df: DataFrame, text: F.Column, schema: T.StructType) -> DataFrame:
+    """``df`` plus ``text`` parsed under ``schema`` as column ``_payload``
+    (null when the text is not a JSON object), parsed once per row.
 
     The struct comes out of a one-element ``explode``.  The optimizer cannot
     push a filter on the decoded fields below a generator, so later filters
     read the parsed column instead of repeating the JSON parse once per
     field they mention.
     """
-    return df.select("*", F.explode(F.array(parsed)).alias(PAYLOAD))
+    raw = df.withColumn("_text", text).select(
+        "*", F.explode(F.array(F.from_json(F.col("_text"), schema))).alias("_parsed")
+    )
+    payload = object_or_null(F.col("_parsed"), F.col("_text"), schema)
+    return raw.withColumn(PAYLOAD, payload).drop("_parsed", "_text")
 
 
 def with_payload(topic: DataFrame, schema: T.StructType) -> DataFrame:
     """Topic rows plus the parsed payload struct (null when unusable)."""
-    return with_parsed(topic, decode_payload(F.col("value"), schema))
+    return with_parsed(topic, payload_text(F.col("value")), schema)
 
 
 def _flatten(df: DataFrame, schema: T.StructType, seq: F.Column) -> DataFrame:
@@ -62,7 +66,7 @@ def decode_backfill(lines: DataFrame) -> DataFrame:
     row, all-null when it is not a JSON object.  Repeated lines stay repeated.
     """
     kept = lines.filter(~F.col("line").rlike(r"^\s*$"))
-    parsed = with_parsed(kept, parse_object(F.col("line"), OBSERVATION_PAYLOAD))
+    parsed = with_parsed(kept, F.col("line"), OBSERVATION_PAYLOAD)
     return _flatten(parsed, OBSERVATION_PAYLOAD, F.lit(None))
 
 
@@ -70,7 +74,7 @@ def decode_tick_lines(lines: DataFrame) -> DataFrame:
     """Archived price-history lines (one tick JSON object per line) to bronze
     ticks with a null ``seq``, by the same rules as :func:`decode_backfill`."""
     kept = lines.filter(~F.col("line").rlike(r"^\s*$"))
-    parsed = with_parsed(kept, parse_object(F.col("line"), TICK_PAYLOAD))
+    parsed = with_parsed(kept, F.col("line"), TICK_PAYLOAD)
     return _flatten(parsed, TICK_PAYLOAD, F.lit(None))
 
 
