@@ -158,6 +158,24 @@ def daily_move_summary(moves: DataFrame) -> DataFrame:
     )
 
 
+def daily_price_volatility(silver_ticks: DataFrame) -> DataFrame:
+    """Per market and UTC day: tick-to-tick changes, the sample standard
+    deviation and largest magnitude of their percent change, and the day's
+    price range.  A realized-volatility view for choosing move thresholds."""
+    pct = F.col("price_change_pct")
+    return (
+        silver_ticks.withColumn("day", utc_date(F.col("event_time")))
+        .groupBy("market_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.stddev_samp(pct).alias("stddev_change_pct"),
+            F.max(F.abs(pct)).alias("max_abs_change_pct"),
+            F.min("yes_price").alias("min_price"),
+            F.max("yes_price").alias("max_price"),
+        )
+    )
+
+
 def moves_with_window_weather(moves: DataFrame, obs_windows: DataFrame) -> DataFrame:
     """Every significant move beside each location's weather in the move's
     floor-aligned window; moves in windows without weather drop out."""

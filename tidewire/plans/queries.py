@@ -202,6 +202,11 @@ def daily_move_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_move_summary(layers.significant_moves(spark, data_dir, sort=False))
 
 
+def daily_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and UTC day: spread and extremes of tick-to-tick changes."""
+    return gold.daily_price_volatility(layers.silver_ticks(spark, data_dir))
+
+
 def moves_with_window_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every significant move with each location's weather in its window."""
     return gold.moves_with_window_weather(

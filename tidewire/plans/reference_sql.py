@@ -265,6 +265,12 @@ SELECT market_id, CAST(timezone('UTC', event_time::TIMESTAMPTZ) AS DATE) AS day,
        arg_max(yes_price, (event_time, yes_price)) AS last_price
 FROM moves GROUP BY ALL"""
 
+DAILY_PRICE_VOLATILITY_SQL = _with(*_TICKS) + """
+SELECT market_id, CAST(event_time AS DATE) AS day, count(*) AS changes,
+       stddev_samp(price_change_pct) AS stddev_change_pct, max(abs(price_change_pct)) AS max_abs_change_pct,
+       min(yes_price) AS min_price, max(yes_price) AS max_price
+FROM silver_ticks GROUP BY ALL"""
+
 WIND_SEVERITY_DAILY_COUNTS_SQL = _with(*_OBS) + """
 SELECT location_id, CAST(event_time AS DATE) AS day, wind_severity, count(*) AS observations,
        max(windSpeed) AS max_wind
@@ -453,6 +459,7 @@ REFERENCE_SQL: dict[str, str] = {
     "mart_signal_accuracy": MART_SIGNAL_ACCURACY_SQL,
     "daily_move_summary": DAILY_MOVE_SUMMARY_SQL,
     "wind_severity_daily_counts": WIND_SEVERITY_DAILY_COUNTS_SQL,
+    "daily_price_volatility": DAILY_PRICE_VOLATILITY_SQL,
     "price_pressure_pairs": PRICE_PRESSURE_PAIRS_SQL,
     "price_pressure_correlation": PRICE_PRESSURE_CORRELATION_SQL,
     "price_pressure_fit": PRICE_PRESSURE_FIT_SQL,
