@@ -152,3 +152,27 @@ def test_enrichment_picks_up_later_backfill(spark, scratch, small_dir):
     assert before == spark.read.parquet(live).count()
     assert after.count() == before + decode.decode_backfill(lines).count()
     assert after.filter("seq is null").count() == decode.decode_backfill(lines).count()
+
+
+def same_bag(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stream_results_equal_their_batch_definitions(spark, small_dir):
+    from tidewire.operators import gold, silver
+    from tidewire.plans import queries
+    from tidewire.streaming import runs
+
+    assert same_bag(runs.stream_enrich_observations(spark, small_dir), queries.silver_observations(spark, small_dir))
+    assert same_bag(
+        runs.stream_quarantine_bad_messages(spark, small_dir), queries.quarantine_bad_messages(spark, small_dir)
+    )
+    assert same_bag(runs.ingest_price_stream(spark, small_dir), queries.bronze_ticks(spark, small_dir))
+
+    stream_silver = runs.stream_price_changes(spark, small_dir)
+    assert same_bag(runs.stream_significant_moves(spark, small_dir), gold.significant_moves(stream_silver, sort=False))
+    assert same_bag(runs.stream_move_summary(spark, small_dir), gold.move_summary(stream_silver))
+    latest = silver.latest_price(stream_silver).join(
+        stream_silver.select("market_id", "seq", "price_direction"), ["market_id", "seq"]
+    ).select("market_id", "event_time", "yes_price", "price_direction", "seq")
+    assert same_bag(runs.stream_latest_price(spark, small_dir), latest)

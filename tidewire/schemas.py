@@ -104,6 +104,37 @@ SILVER_OBSERVATION_COLUMNS = [
     "wind_severity",
 ]
 
+SILVER_OBSERVATIONS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("location_id", T.StringType()),
+        T.StructField("forecast_time", T.StringType()),
+        T.StructField("windSpeed", T.DoubleType()),
+        T.StructField("windGust", T.DoubleType()),
+        T.StructField("windDirection", T.DoubleType()),
+        T.StructField("pressureSeaLevel", T.DoubleType()),
+        T.StructField("pressure_anomaly", T.DoubleType()),
+        T.StructField("humidity", T.IntegerType()),
+        T.StructField("precipitationProbability", T.IntegerType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("weatherCode", T.IntegerType()),
+        T.StructField("wind_severity", T.StringType()),
+    ]
+)
+
+GOLD_MOVES = T.StructType(
+    [
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("market_id", T.StringType()),
+        T.StructField("yes_price", T.DoubleType()),
+        T.StructField("price_change", T.DoubleType()),
+        T.StructField("price_change_pct", T.DoubleType()),
+        T.StructField("abs_change_pct", T.DoubleType()),
+        T.StructField("price_direction", T.StringType()),
+    ]
+)
+
 # Stored endpoint responses, the input of the response normalizers.
 QUOTE_RESPONSES = T.StructType(
     [

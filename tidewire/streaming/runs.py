@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.operators import decode
 from tidewire.plans.layers import backfill_lines, table_path
-from tidewire.schemas import BRONZE_OBSERVATIONS, BRONZE_TICKS, SILVER_TICKS
+from tidewire.schemas import (
+    BRONZE_OBSERVATIONS,
+    BRONZE_TICKS,
+    GOLD_MOVES,
+    SILVER_OBSERVATIONS,
+    SILVER_TICKS,
+)
 from tidewire.session import new_run_dir
 from tidewire.sources.tables import append_table
 from tidewire.sources.topics import read_topic_stream
@@ -24,6 +31,34 @@ from tidewire.streaming.sinks import read_latest
 
 DRAIN = {"availableNow": True}
 
+LATEST_PRICE = T.StructType(
+    [
+        T.StructField("market_id", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("yes_price", T.DoubleType()),
+        T.StructField("price_direction", T.StringType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+MOVE_SUMMARY = T.StructType(
+    [
+        T.StructField("market_id", T.StringType()),
+        T.StructField("price_direction", T.StringType()),
+        T.StructField("move_count", T.LongType()),
+        T.StructField("avg_abs_change_pct", T.DoubleType()),
+        T.StructField("max_abs_change_pct", T.DoubleType()),
+        T.StructField("min_price_observed", T.DoubleType()),
+        T.StructField("max_price_observed", T.DoubleType()),
+    ]
+)
+QUARANTINE = T.StructType(
+    [
+        T.StructField("topic", T.StringType(), False),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and raise its error, if any."""
@@ -98,7 +133,7 @@ def stream_enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
             spark, stream, silver, jobs.checkpoint_path(run, "silver_obs"), trigger=DRAIN
         )
     )
-    return spark.read.parquet(silver)
+    return _read_sink(spark, silver, SILVER_OBSERVATIONS)
 
 
 def stream_significant_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +141,11 @@ def stream_significant_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_moves")
     silver = _silver_ticks(spark, data_dir, run)
     moves = f"{run}/gold_moves"
-    run_to_completion(
-        jobs.start_significant_moves(
-            jobs.silver_tick_stream(spark, silver), moves, jobs.checkpoint_path(run, "moves"), DRAIN
-        )
+    query = jobs.start_significant_moves(
+        jobs.silver_tick_stream(spark, silver), moves, jobs.checkpoint_path(run, "moves"), DRAIN
     )
-    return spark.read.parquet(moves)
+    run_to_completion(query)
+    return _read_sink(spark, moves, GOLD_MOVES)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +159,8 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
             jobs.silver_tick_stream(spark, silver), updates, jobs.checkpoint_path(run, "latest"), DRAIN
         )
     )
+    if not jobs._path_exists(spark, updates):
+        return spark.createDataFrame([], LATEST_PRICE)
     rows = spark.read.parquet(updates)
     row = F.struct("event_time", "yes_price", "price_direction", "seq")
     return (
@@ -144,6 +180,8 @@ def stream_move_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             jobs.silver_tick_stream(spark, silver), summary, jobs.checkpoint_path(run, "summary"), DRAIN
         )
     )
+    if not jobs._path_exists(spark, f"{summary}/_latest"):
+        return spark.createDataFrame([], MOVE_SUMMARY)
     return read_latest(spark, summary)
 
 
@@ -156,7 +194,7 @@ def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFr
     run_to_completion(
         jobs.start_quarantine(price, weather, out, jobs.checkpoint_path(run, "quarantine"), DRAIN)
     )
-    return spark.read.parquet(out)
+    return _read_sink(spark, out, QUARANTINE)
 
 
 def stream_tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +202,9 @@ def stream_tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_tick_windows")
     ticks = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
     out = f"{run}/tick_windows"
-    run_to_completion(
-        jobs.start_window_stream(
-            jobs.tick_window_stream(ticks), out, jobs.checkpoint_path(run, "w"), "tick_windows", DRAIN
-        )
-    )
-    return spark.read.parquet(out)
+    windows = jobs.tick_window_stream(ticks).drop("window")
+    run_to_completion(jobs.start_window_stream(windows, out, jobs.checkpoint_path(run, "w"), "tick_windows", DRAIN))
+    return _read_sink(spark, out, windows.schema)
 
 
 def stream_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +212,9 @@ def stream_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_obs_windows")
     obs = jobs.decoded_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
     out = f"{run}/observation_windows"
-    run_to_completion(
-        jobs.start_window_stream(
-            jobs.observation_window_stream(obs), out, jobs.checkpoint_path(run, "w"), "obs_windows", DRAIN
-        )
-    )
-    return spark.read.parquet(out)
+    windows = jobs.observation_window_stream(obs).drop("window")
+    run_to_completion(jobs.start_window_stream(windows, out, jobs.checkpoint_path(run, "w"), "obs_windows", DRAIN))
+    return _read_sink(spark, out, windows.schema)
 
 
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +223,6 @@ def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
     obs = jobs.decoded_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
     out = f"{run}/signals"
-    run_to_completion(
-        jobs._append(
-            jobs.window_join_stream(ticks, obs), out, jobs.checkpoint_path(run, "j"), DRAIN, "window_join"
-        )
-    )
-    return spark.read.parquet(out)
+    joined = jobs.window_join_stream(ticks, obs)
+    run_to_completion(jobs._append(joined, out, jobs.checkpoint_path(run, "j"), DRAIN, "window_join"))
+    return _read_sink(spark, out, joined.schema)
