@@ -178,9 +178,11 @@ def daily_price_volatility(silver_ticks: DataFrame) -> DataFrame:
 
 def moves_with_window_weather(moves: DataFrame, obs_windows: DataFrame) -> DataFrame:
     """Every significant move beside each location's weather in the move's
-    floor-aligned window; moves in windows without weather drop out."""
+    floor-aligned window; moves in windows without weather drop out.
+
+    Moves are raw rows (a burst can fill one window), so the join keeps the
+    planner's own exchange, where adaptive skew-join splitting applies."""
     keyed = moves.withColumn("window_ts", window_ts(F.col("event_time"), "floor", DEFAULT_WINDOW_SECONDS))
-    keyed = spread_before_expansion(keyed, "window_ts")
     return keyed.join(obs_windows, "window_ts", "inner").select(
         "event_time",
         "market_id",
