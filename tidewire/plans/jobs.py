@@ -195,13 +195,13 @@ def ingest_price_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, path)
 
 
-def compact_silver_query(spark: SparkSession, data_dir: str, source_files: int = 64) -> DataFrame:
-    """Build both silver tables as many small files, compact them into a new
-    location, and return the row count of each compacted copy."""
+def compact_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both silver tables (one file per write task), compact them into
+    a new location, and return the row count of each compacted copy."""
     run = new_run_dir(spark, "compact")
     ticks_path, obs_path = f"{run}/silver/price_changes", f"{run}/silver/observations"
-    append_table(layers.silver_ticks(spark, data_dir).repartition(source_files), ticks_path)
-    append_table(layers.silver_observations(spark, data_dir).repartition(source_files), obs_path)
+    build_silver_ticks(layers.bronze_ticks(spark, data_dir), ticks_path)
+    build_silver_observations(layers.bronze_observations(spark, data_dir), obs_path)
     result = compact_silver(
         spark, {"price_changes": ticks_path, "observations": obs_path}, f"{run}/compacted"
     )

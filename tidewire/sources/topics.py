@@ -44,18 +44,33 @@ def _from_kafka(reader, servers: str, topic: str, max_offsets_per_trigger: int |
     )
 
 
-def spread_small_input(df: DataFrame, key: str = "kafka_offset") -> DataFrame:
+# Input bytes per decode task when a small input is spread over more tasks.
+SPREAD_BYTES_PER_TASK = 512 * 1024
+
+
+def spread_small_input(df: DataFrame, path: str, key: str = "kafka_offset") -> DataFrame:
     """Spread an input that scans as fewer partitions than the cluster has
-    cores (one small file, one row group) over all cores before the
-    CPU-heavy decode.  Large inputs already scan as many splits and are left
-    as they are, so no shuffle is added where the scan is parallel.
+    cores (one small file, one row group) over more tasks before the
+    CPU-heavy decode: one task per ``SPREAD_BYTES_PER_TASK`` of input, at most
+    one per core.  Large inputs already scan as many splits and are left as
+    they are, so no shuffle is added where the scan is parallel.
 
     Hashing on the (unique) offset spreads rows evenly and deterministically,
     without the local sort a round-robin repartition needs for retries."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    scanned = df.rdd.getNumPartitions()
+    if scanned >= cores:
+        return df
+    tasks = min(cores, max(1, _input_bytes(spark, path) // SPREAD_BYTES_PER_TASK))
+    return df.repartition(tasks, key) if tasks > scanned else df
+
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def read_topic(
@@ -68,7 +83,7 @@ def read_topic(
     """
     if fmt == "kafka":
         return _from_kafka(spark.read, path, topic)
-    return spread_small_input(spark.read.schema(TOPIC_LOG).parquet(path))
+    return spread_small_input(spark.read.schema(TOPIC_LOG).parquet(path), path)
 
 
 def read_topic_stream(
