@@ -84,6 +84,7 @@ def test_parse_event_time_spellings(spark):
         "junk",
         "2030-06-01",
         "2030-13-01T00:00:00Z",
+        " 2030-09-25T19:20:00Z",
         None,
     ]
     df = one_column(spark, texts, "ts string")
@@ -96,7 +97,7 @@ def test_parse_event_time_spellings(spark):
         return int(t.timestamp()) * 1_000_000 + t.microsecond
 
     assert got[:5] == [micros(t) for t in texts[:5]]
-    assert got[5:] == [None, None, None, None]
+    assert got[5:] == [None, None, None, None, None]
 
 
 def test_event_time_does_not_depend_on_session_zone(spark):

@@ -24,9 +24,8 @@ def parse_event_time(ts: Column) -> Column:
     Anything else (junk, a bare date, an impossible date, null) gives null,
     never an error, whatever the session's ANSI setting.
     """
-    text = F.trim(ts)
-    zoned = F.when(text.rlike(ISO_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+    zoned = F.when(ts.rlike(ISO_OFFSET), ts).otherwise(F.concat(ts, F.lit("Z")))
+    return F.when(ts.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
 def epoch_seconds(t: Column) -> Column:

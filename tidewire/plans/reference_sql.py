@@ -37,7 +37,7 @@ def _int(field: str) -> str:
 
 def _event_time(ts: str) -> str:
     """ISO-8601 text to a UTC timestamp; text without an offset is UTC."""
-    t = f"trim({ts})"
+    t = ts
     return (
         f"CASE WHEN regexp_matches({t}, "
         r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$') "
