@@ -1,6 +1,6 @@
 """Stored endpoint responses to topic records, and records to messages.
 
-Each response is judged on its own: accepted responses become tick or
+Each response is assessed on its own: accepted responses become tick or
 observation records, the rest get one rejection reason, and every response
 lands in exactly one of the two outputs.
 """
@@ -54,7 +54,7 @@ def _quote_price(body: Column) -> Column:
     return decimal_text_to_double(chosen)
 
 
-def judge_quotes(responses: DataFrame) -> DataFrame:
+def assess_quotes(responses: DataFrame) -> DataFrame:
     """Quote responses with ``yes_price`` and ``accepted``."""
     price = _quote_price(F.col("body"))
     return responses.withColumn("yes_price", price).withColumn(
@@ -64,12 +64,12 @@ def judge_quotes(responses: DataFrame) -> DataFrame:
 
 def normalize_quotes(responses: DataFrame) -> DataFrame:
     """Accepted quote responses as tick records."""
-    return judge_quotes(responses).filter("accepted").select(
+    return assess_quotes(responses).filter("accepted").select(
         "response_id", "ts", "market_id", "token_id", "yes_price"
     )
 
 
-def judge_forecasts(responses: DataFrame) -> DataFrame:
+def assess_forecasts(responses: DataFrame) -> DataFrame:
     """Forecast responses with the first minutely entry decoded and ``accepted``."""
     body = F.from_json(F.col("body"), _FORECAST_BODY)
     first = F.try_element_at(body["timelines"]["minutely"], F.lit(1))
@@ -92,7 +92,7 @@ def judge_forecasts(responses: DataFrame) -> DataFrame:
 
 def normalize_forecasts(responses: DataFrame) -> DataFrame:
     """Accepted forecast responses as observation records."""
-    return judge_forecasts(responses).filter("accepted").select(
+    return assess_forecasts(responses).filter("accepted").select(
         "response_id",
         "ts",
         "location_id",
@@ -103,10 +103,10 @@ def normalize_forecasts(responses: DataFrame) -> DataFrame:
 
 def reject_responses(quotes: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Responses not accepted by either normalizer, with their reason."""
-    q = judge_quotes(quotes).filter(~F.col("accepted")).select(
+    q = assess_quotes(quotes).filter(~F.col("accepted")).select(
         F.lit("quotes").alias("source"), "response_id", "status", _reason(F.col("status")).alias("reason")
     )
-    f = judge_forecasts(forecasts).filter(~F.col("accepted")).select(
+    f = assess_forecasts(forecasts).filter(~F.col("accepted")).select(
         F.lit("forecasts").alias("source"),
         "response_id",
         "status",

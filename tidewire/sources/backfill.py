@@ -1,7 +1,7 @@
 """Archived observation history stored as JSON Lines.
 
 Archives are read as raw lines so that every line, good or bad, becomes a
-row that the decoder judges; the file name travels with each line.
+row that the decoder examines; the file name travels with each line.
 """
 
 from __future__ import annotations
