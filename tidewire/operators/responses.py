@@ -54,12 +54,17 @@ def _quote_price(body: Column) -> Column:
     return decimal_text_to_double(chosen)
 
 
+def _fenced(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` plus ``value`` as column ``name``, computed once per row: it
+    comes out of a one-element ``explode``, so filters on it are not pushed
+    below and do not parse the body again."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def assess_quotes(responses: DataFrame) -> DataFrame:
     """Quote responses with ``yes_price`` and ``accepted``."""
-    price = _quote_price(F.col("body"))
-    return responses.withColumn("yes_price", price).withColumn(
-        "accepted", _status_ok(F.col("status")) & F.col("yes_price").isNotNull()
-    )
+    priced = _fenced(responses, _quote_price(F.col("body")), "yes_price")
+    return priced.withColumn("accepted", _status_ok(F.col("status")) & F.col("yes_price").isNotNull())
 
 
 def normalize_quotes(responses: DataFrame) -> DataFrame:
@@ -70,23 +75,28 @@ def normalize_quotes(responses: DataFrame) -> DataFrame:
 
 
 def assess_forecasts(responses: DataFrame) -> DataFrame:
-    """Forecast responses with the first minutely entry decoded and ``accepted``."""
+    """Forecast responses with the first minutely entry decoded and ``accepted``.
+
+    The (possibly large) body is parsed once, keeping only the text of the
+    first minutely entry; a body that is not a JSON object has no timeline,
+    so it fails the entry checks by itself.
+    """
     body = F.from_json(F.col("body"), _FORECAST_BODY)
-    first = F.try_element_at(body["timelines"]["minutely"], F.lit(1))
+    first_text = F.try_element_at(body["timelines"]["minutely"], F.lit(1))
+    with_first = _fenced(responses, first_text, "_first")
+    first = F.col("_first")
     entry_keys = object_keys(first)
     entry = F.from_json(first, _ENTRY)
-    values_is_object = object_keys(entry["values"]).isNotNull()
     usable = (
-        object_keys(F.col("body")).isNotNull()
-        & F.array_contains(entry_keys, "time")
+        F.array_contains(entry_keys, "time")
         & F.array_contains(entry_keys, "values")
-        & values_is_object
+        & object_keys(entry["values"]).isNotNull()
     )
-    measures = F.from_json(entry["values"], _VALUES)
     return (
-        responses.withColumn("_entry", entry)
-        .withColumn("_measures", measures)
+        with_first.withColumn("_entry", entry)
+        .withColumn("_measures", F.from_json(F.col("_entry.values"), _VALUES))
         .withColumn("accepted", _status_ok(F.col("status")) & F.coalesce(usable, F.lit(False)))
+        .drop("_first")
     )
 
 
