@@ -112,3 +112,12 @@ def test_enrich_keeps_every_row(spark):
     df = spark.createDataFrame([tuple(row), tuple(row)], BRONZE_OBSERVATIONS)
     out = silver.enrich_observations(df).collect()
     assert len(out) == 2 and all(r.wind_severity == "CALM" and r.pressure_anomaly is None for r in out)
+
+
+def test_silver_rows_without_ordering_equal_silver_rows(spark, medium_dir):
+    from tidewire.plans import layers
+
+    full = layers.silver_ticks(spark, medium_dir).select("seq", "event_time", "market_id", "yes_price")
+    fast = layers.silver_tick_rows(spark, medium_dir)
+    assert fast.count() == full.count()
+    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0

@@ -77,8 +77,13 @@ def significant_moves(spark: SparkSession, data_dir: str, sort: bool = True) ->
     return gold.significant_moves(silver_ticks(spark, data_dir), sort=sort)
 
 
+def silver_tick_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the silver price changes without the change columns."""
+    return silver.price_change_rows(bronze_ticks(spark, data_dir))
+
+
 def tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.tick_windows(silver_ticks(spark, data_dir))
+    return windows.tick_windows(silver_tick_rows(spark, data_dir))
 
 
 def observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,7 @@ def observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_market_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's window price beside every location's window weather."""
     return gold.market_weather_signals(
-        layers.silver_ticks(spark, data_dir), layers.silver_observations(spark, data_dir)
+        layers.silver_tick_rows(spark, data_dir), layers.silver_observations(spark, data_dir)
     )
 
 
