@@ -121,3 +121,12 @@ def test_silver_rows_without_ordering_equal_silver_rows(spark, medium_dir):
     fast = layers.silver_tick_rows(spark, medium_dir)
     assert fast.count() == full.count()
     assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+
+
+def test_latest_price_from_ticks_equals_latest_silver_row(spark, odd_dir):
+    from tidewire.plans import layers
+
+    bronze = layers.bronze_ticks(spark, odd_dir)
+    direct = silver.latest_price_from_ticks(bronze)
+    via_silver = silver.latest_price(silver.price_changes(bronze))
+    assert direct.exceptAll(via_silver).count() == 0 and via_silver.exceptAll(direct).count() == 0

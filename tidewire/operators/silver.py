@@ -88,6 +88,32 @@ def latest_price(silver_ticks: DataFrame) -> DataFrame:
     )
 
 
+def latest_price_from_ticks(bronze_ticks: DataFrame) -> DataFrame:
+    """:func:`latest_price` of the silver price changes, straight from bronze.
+
+    A market has silver rows exactly when it has two or more valid ticks,
+    and then its latest silver row is its latest valid tick (the first tick,
+    the only one left out, is never the latest).  One aggregation, no
+    ordered pass.
+    """
+    latest = F.max_by(
+        F.struct("event_time", "yes_price", "seq"),
+        F.struct(F.col("event_time"), F.col("seq").isNotNull(), F.col("seq")),
+    )
+    return (
+        valid_ticks(bronze_ticks)
+        .groupBy("market_id")
+        .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("_ticks"))
+        .filter(F.col("_ticks") >= 2)
+        .select(
+            "market_id",
+            F.col("_latest.event_time").alias("event_time"),
+            F.col("_latest.yes_price").alias("yes_price"),
+            F.col("_latest.seq").alias("seq"),
+        )
+    )
+
+
 def enrich_observations(bronze_obs: DataFrame) -> DataFrame:
     """Silver observations: bronze without ``ts`` plus the wind-severity class
     and the pressure anomaly; one row per bronze row.  Stateless, so it runs

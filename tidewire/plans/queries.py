@@ -122,7 +122,7 @@ def silver_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_price_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest silver price of every market."""
-    return silver.latest_price(layers.silver_ticks(spark, data_dir))
+    return silver.latest_price_from_ticks(layers.bronze_ticks(spark, data_dir))
 
 
 def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
