@@ -10,6 +10,7 @@ that table follow the same log.  Every query has its own checkpoint.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,39 @@ TICK_TRIGGER = {"processingTime": "30 seconds"}
 OBSERVATION_TRIGGER = {"processingTime": "60 seconds"}
 
 
-def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` shuffle (and state-store) partitions.
+
+    A streaming query copies the session settings when it starts and keeps
+    the partition count of its stateful operators in its checkpoint, so the
+    setting is changed only around ``start()`` and restored at once.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(writer, spark: SparkSession, partitions: int | None, path: str | None = None) -> StreamingQuery:
+    with state_partitions(spark, partitions):
+        return writer.start(path) if path else writer.start()
+
+
+def _append(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None,
+    name: str,
+    partitions: int | None = None,
+) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -38,7 +71,7 @@ def _append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, nam
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(path)
+    return _start(writer, df.sparkSession, partitions, path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -130,6 +163,7 @@ def start_price_changes(
     checkpoint: str,
     trigger: dict | None = None,
     seed_from: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the silver price-changes table at ``silver_path`` current from a
     bronze tick stream.
@@ -149,7 +183,9 @@ def start_price_changes(
         )
     seed = frozen_seed(spark, seed_from or silver_path, checkpoint)
     changes = stream_price_changes(bronze_ticks, seed)
-    return _append(changes, silver_path, query_checkpoint, trigger or TICK_TRIGGER, "silver_price_changes")
+    return _append(
+        changes, silver_path, query_checkpoint, trigger or TICK_TRIGGER, "silver_price_changes", partitions
+    )
 
 
 def start_enrich_observations(
@@ -210,7 +246,11 @@ def latest_price_updates(silver_ticks: DataFrame) -> DataFrame:
 
 
 def start_latest_price(
-    silver_ticks: DataFrame, updates_path: str, checkpoint: str, trigger: dict | None = None
+    silver_ticks: DataFrame,
+    updates_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit the markets whose latest price changed after each micro-batch."""
     writer = (
@@ -222,7 +262,7 @@ def start_latest_price(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(writer, silver_ticks.sparkSession, partitions)
 
 
 def running_move_summary(silver_ticks: DataFrame) -> DataFrame:
@@ -240,7 +280,11 @@ def running_move_summary(silver_ticks: DataFrame) -> DataFrame:
 
 
 def start_move_summary(
-    silver_ticks: DataFrame, summary_path: str, checkpoint: str, trigger: dict | None = None
+    silver_ticks: DataFrame,
+    summary_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Replace the move-summary table with the complete summary after each batch."""
     writer = (
@@ -252,7 +296,7 @@ def start_move_summary(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return _start(writer, silver_ticks.sparkSession, partitions)
 
 
 def start_quarantine(
@@ -312,9 +356,14 @@ def observation_window_stream(bronze_obs: DataFrame, width: int = DEFAULT_WINDOW
 
 
 def start_window_stream(
-    windows: DataFrame, path: str, checkpoint: str, name: str, trigger: dict | None = None
+    windows: DataFrame,
+    path: str,
+    checkpoint: str,
+    name: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    return _append(windows.drop("window"), path, checkpoint, trigger, name)
+    return _append(windows.drop("window"), path, checkpoint, trigger, name, partitions)
 
 
 def window_join_stream(ticks: DataFrame, observations: DataFrame) -> DataFrame:

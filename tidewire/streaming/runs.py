@@ -31,6 +31,11 @@ from tidewire.streaming.sinks import read_latest
 
 DRAIN = {"availableNow": True}
 
+
+def cores(spark: SparkSession) -> int:
+    """State-store partitions for a drained run: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
 LATEST_PRICE = T.StructType(
     [
         T.StructField("market_id", T.StringType()),
@@ -107,7 +112,8 @@ def _silver_ticks(spark: SparkSession, data_dir: str, run: str) -> str:
     bronze = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
     run_to_completion(
         jobs.start_price_changes(
-            spark, bronze, silver, jobs.checkpoint_path(run, "silver_ticks"), trigger=DRAIN
+            spark, bronze, silver, jobs.checkpoint_path(run, "silver_ticks"), trigger=DRAIN,
+            partitions=cores(spark),
         )
     )
     return silver
@@ -156,7 +162,8 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = f"{run}/latest_updates"
     run_to_completion(
         jobs.start_latest_price(
-            jobs.silver_tick_stream(spark, silver), updates, jobs.checkpoint_path(run, "latest"), DRAIN
+            jobs.silver_tick_stream(spark, silver), updates, jobs.checkpoint_path(run, "latest"), DRAIN,
+            cores(spark),
         )
     )
     if not jobs._path_exists(spark, updates):
@@ -177,7 +184,8 @@ def stream_move_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = f"{run}/move_summary"
     run_to_completion(
         jobs.start_move_summary(
-            jobs.silver_tick_stream(spark, silver), summary, jobs.checkpoint_path(run, "summary"), DRAIN
+            jobs.silver_tick_stream(spark, silver), summary, jobs.checkpoint_path(run, "summary"), DRAIN,
+            cores(spark),
         )
     )
     if not jobs._path_exists(spark, f"{summary}/_latest"):
@@ -203,7 +211,9 @@ def stream_tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
     out = f"{run}/tick_windows"
     windows = jobs.tick_window_stream(ticks).drop("window")
-    run_to_completion(jobs.start_window_stream(windows, out, jobs.checkpoint_path(run, "w"), "tick_windows", DRAIN))
+    run_to_completion(
+        jobs.start_window_stream(windows, out, jobs.checkpoint_path(run, "w"), "tick_windows", DRAIN, cores(spark))
+    )
     return _read_sink(spark, out, windows.schema)
 
 
@@ -213,7 +223,9 @@ def stream_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = jobs.decoded_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
     out = f"{run}/observation_windows"
     windows = jobs.observation_window_stream(obs).drop("window")
-    run_to_completion(jobs.start_window_stream(windows, out, jobs.checkpoint_path(run, "w"), "obs_windows", DRAIN))
+    run_to_completion(
+        jobs.start_window_stream(windows, out, jobs.checkpoint_path(run, "w"), "obs_windows", DRAIN, cores(spark))
+    )
     return _read_sink(spark, out, windows.schema)
 
 
@@ -224,5 +236,7 @@ def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = jobs.decoded_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
     out = f"{run}/signals"
     joined = jobs.window_join_stream(ticks, obs)
-    run_to_completion(jobs._append(joined, out, jobs.checkpoint_path(run, "j"), DRAIN, "window_join"))
+    run_to_completion(
+        jobs._append(joined, out, jobs.checkpoint_path(run, "j"), DRAIN, "window_join", cores(spark))
+    )
     return _read_sink(spark, out, joined.schema)
