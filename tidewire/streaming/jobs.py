@@ -84,14 +84,22 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def decoded_topic_stream(
-    spark: SparkSession, source: str, kind: str, fmt: str = "parquet", topic: str | None = None
+    spark: SparkSession,
+    source: str,
+    kind: str,
+    fmt: str = "parquet",
+    topic: str | None = None,
+    max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A topic stream decoded into bronze rows with a declared lateness bound.
 
     The watermark feeds no stateful operator here, so it drops no row; it
-    lets downstream windowed aggregations bound their state.
+    lets downstream windowed aggregations bound their state.  The per-trigger
+    limits bound each micro-batch, and with it the rows one market brings to
+    the stateful price step, when a backlog is replayed.
     """
-    raw = read_topic_stream(spark, source, fmt, topic)
+    raw = read_topic_stream(spark, source, fmt, topic, max_files_per_trigger, max_offsets_per_trigger)
     decoded = decode.decode_ticks(raw) if kind == "price" else decode.decode_observations(raw)
     return decoded.withWatermark("event_time", LATENESS_BOUND)
 

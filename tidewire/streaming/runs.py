@@ -32,6 +32,11 @@ from tidewire.streaming.sinks import read_latest
 DRAIN = {"availableNow": True}
 
 
+# Topic files per micro-batch when a backlog is drained (bounds the rows one
+# market brings to a micro-batch of the stateful price step).
+FILES_PER_TRIGGER = 16
+
+
 def cores(spark: SparkSession) -> int:
     """State-store partitions for a drained run: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism
@@ -109,7 +114,9 @@ def ingest_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _silver_ticks(spark: SparkSession, data_dir: str, run: str) -> str:
     silver = f"{run}/silver_ticks"
-    bronze = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
+    bronze = jobs.decoded_topic_stream(
+        spark, table_path(data_dir, "price_messages"), "price", max_files_per_trigger=FILES_PER_TRIGGER
+    )
     run_to_completion(
         jobs.start_price_changes(
             spark, bronze, silver, jobs.checkpoint_path(run, "silver_ticks"), trigger=DRAIN,
