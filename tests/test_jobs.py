@@ -52,3 +52,15 @@ def test_compaction_keeps_rows_and_cuts_files(spark, scratch, small_dir):
     assert row.row_count == silver.count() == compacted.count()
     assert compacted.exceptAll(silver).count() == 0 and silver.exceptAll(compacted).count() == 0
     assert count_files(spark, f"{scratch}/compacted/price_changes") < count_files(spark, source)
+
+
+def test_day_partitioned_silver_prunes_days(spark, scratch, small_dir):
+    path = f"{scratch}/silver_by_day"
+    written = jobs.build_silver_ticks(layers.bronze_ticks(spark, small_dir), path, by_day=True)
+    table = read_table(spark, path)
+    assert table.count() == written == queries.silver_price_changes(spark, small_dir).count()
+    day = table.select("event_date").first()[0]
+    one_day = table.filter(table.event_date == day)
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_date" in plan
+    assert one_day.count() == table.filter(f"to_date(event_time) = '{day}'").count()

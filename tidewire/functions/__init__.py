@@ -11,7 +11,10 @@ from tidewire.functions.numeric import (
     exact_mean_rounded,
     fit_intercept,
     fit_slope,
+    magnitude,
     pearson,
+    price_change,
+    price_change_pct,
     round_half_even_exact,
     round_half_up,
 )
@@ -34,10 +37,13 @@ __all__ = [
     "fit_intercept",
     "fit_slope",
     "location_label",
+    "magnitude",
     "object_keys",
     "parse_event_time",
     "pearson",
     "pressure_anomaly",
+    "price_change",
+    "price_change_pct",
     "price_direction",
     "round_half_even_exact",
     "round_half_up",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.functions.time import utc_date
 from tidewire.operators import decode, gold, quality, responses, silver, windows
 from tidewire.plans import layers
 from tidewire.session import new_run_dir
@@ -49,14 +50,31 @@ def ingest_price_backfill(records: DataFrame, bronze_backfill_path: str) -> int:
 # ------------------------------------------------------------------ silver
 
 
-def build_silver_ticks(bronze_ticks: DataFrame, silver_path: str) -> int:
-    """Append the price changes of ``bronze_ticks`` to the silver table."""
-    return append_table(silver.price_changes(bronze_ticks), silver_path)
+EVENT_DATE = "event_date"
 
 
-def build_silver_observations(bronze_obs: DataFrame, silver_path: str) -> int:
-    """Append the enriched observations to the silver observations table."""
-    return append_table(silver.enrich_observations(bronze_obs), silver_path)
+def with_event_date(df: DataFrame) -> DataFrame:
+    """``df`` plus its UTC event date, the partition column of day-partitioned
+    layer tables (readers filtering on it skip whole days)."""
+    return df.withColumn(EVENT_DATE, utc_date(F.col("event_time")))
+
+
+def build_silver_ticks(bronze_ticks: DataFrame, silver_path: str, by_day: bool = False) -> int:
+    """Append the price changes of ``bronze_ticks`` to the silver table,
+    optionally partitioned by UTC event date."""
+    changes = silver.price_changes(bronze_ticks)
+    if by_day:
+        return append_table(with_event_date(changes), silver_path, partition_by=[EVENT_DATE])
+    return append_table(changes, silver_path)
+
+
+def build_silver_observations(bronze_obs: DataFrame, silver_path: str, by_day: bool = False) -> int:
+    """Append the enriched observations to the silver observations table,
+    optionally partitioned by UTC event date."""
+    enriched = silver.enrich_observations(bronze_obs)
+    if by_day:
+        return append_table(with_event_date(enriched), silver_path, partition_by=[EVENT_DATE])
+    return append_table(enriched, silver_path)
 
 
 def register_staging_views(spark: SparkSession, silver_ticks_path: str, silver_obs_path: str) -> None:
