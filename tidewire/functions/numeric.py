@@ -55,21 +55,24 @@ def magnitude(x: Column, places: int = 2) -> Column:
 
 
 def _scaled(x: Column) -> Column:
-    """``x`` as an exact integer count of 10^-EXACT_SCALE units."""
-    return F.round(x * F.lit(10.0**EXACT_SCALE)).cast("decimal(38,0)")
+    """``x`` as an exact integer count of 10^-EXACT_SCALE units; null for
+    infinities, NaN and magnitudes beyond 38 digits."""
+    return F.round(x * F.lit(10.0**EXACT_SCALE)).try_cast("decimal(38,0)")
 
 
 def exact_mean_rounded(x: Column, places: int) -> Column:
     """Aggregate: mean of the non-null values of ``x``, computed exactly and
     rounded once, half away from zero, to ``places``.  Null when there are
-    no values.
+    no values.  A group holding an infinity or NaN (which no exact sum can
+    hold) gets Spark's rounded ``avg`` instead, so the job never fails on one.
 
     Values are summed as integers of 10^-8 units in a 38-digit decimal, and
     the rounded quotient comes from an integral division, so the answer is
     the same however the rows are partitioned.
     """
-    total = F.sum(_scaled(x))
-    n = F.count(x).cast("decimal(38,0)")
+    scaled = _scaled(x)
+    total = F.sum(scaled)
+    n = F.count(scaled).cast("decimal(38,0)")
     unit = F.lit(10**EXACT_SCALE).cast("decimal(38,0)")
     ten_d = F.lit(10**places).cast("decimal(38,0)")
     two = F.lit(2).cast("decimal(38,0)")
@@ -79,7 +82,8 @@ def exact_mean_rounded(x: Column, places: int) -> Column:
     denominator = two * n * unit
     q = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)")
     signed = F.when(total < 0, -q).otherwise(q)
-    return F.when(F.count(x) > 0, signed.cast("double") / F.lit(float(10**places)))
+    exact = F.when(F.count(scaled) > 0, signed.cast("double") / F.lit(float(10**places)))
+    return F.when(F.count(x) > F.count(scaled), F.round(F.avg(x), places)).otherwise(exact)
 
 
 def pearson(y: Column, x: Column) -> Column:
