@@ -148,8 +148,8 @@ def test_exact_mean_matches_decimal_arithmetic(spark, places):
         assert got[g] == want, (g, got[g], want)
 
 
-def test_exact_mean_with_non_finite_values_does_not_fail(spark):
-    rows = [(1, 1.0), (1, float("inf")), (2, float("nan")), (3, 2.5), (3, None)]
+def test_exact_mean_leaves_out_non_finite_values(spark):
+    rows = [(1, 1.0), (1, float("inf")), (2, float("nan")), (3, 2.5), (3, None), (4, 1e300), (4, 3.0)]
     df = spark.createDataFrame(rows, "g int, x double")
     got = {r.g: r.m for r in df.groupBy("g").agg(exact_mean_rounded(F.col("x"), 2).alias("m")).collect()}
-    assert got[1] == float("inf") and got[2] != got[2] and got[3] == 2.5
+    assert got == {1: 1.0, 2: None, 3: 2.5, 4: 3.0}

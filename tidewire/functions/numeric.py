@@ -57,14 +57,16 @@ def magnitude(x: Column, places: int = 2) -> Column:
 def _scaled(x: Column) -> Column:
     """``x`` as an exact integer count of 10^-EXACT_SCALE units; null for
     infinities, NaN and magnitudes beyond 38 digits."""
-    return F.round(x * F.lit(10.0**EXACT_SCALE)).try_cast("decimal(38,0)")
+    finite = F.abs(x) < F.lit(1e29)
+    return F.when(finite, F.round(x * F.lit(10.0**EXACT_SCALE)).cast("decimal(38,0)"))
 
 
 def exact_mean_rounded(x: Column, places: int) -> Column:
     """Aggregate: mean of the non-null values of ``x``, computed exactly and
     rounded once, half away from zero, to ``places``.  Null when there are
-    no values.  A group holding an infinity or NaN (which no exact sum can
-    hold) gets Spark's rounded ``avg`` instead, so the job never fails on one.
+    no values.  Infinities, NaN and magnitudes of 1e29 or more have no exact
+    sum; they are left out of it (and of the count) rather than failing the
+    job.  The whole aggregate stays small enough for generated code.
 
     Values are summed as integers of 10^-8 units in a 38-digit decimal, and
     the rounded quotient comes from an integral division, so the answer is
@@ -82,8 +84,7 @@ def exact_mean_rounded(x: Column, places: int) -> Column:
     denominator = two * n * unit
     q = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)")
     signed = F.when(total < 0, -q).otherwise(q)
-    exact = F.when(F.count(scaled) > 0, signed.cast("double") / F.lit(float(10**places)))
-    return F.when(F.count(x) > F.count(scaled), F.round(F.avg(x), places)).otherwise(exact)
+    return F.when(F.count(scaled) > 0, signed.cast("double") / F.lit(float(10**places)))
 
 
 def pearson(y: Column, x: Column) -> Column:
