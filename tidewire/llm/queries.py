@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewire.llm.exact_dedup import mark_duplicates
+from tidewire.llm.html_text import extract_text
+from tidewire.llm.language import predict_language
 from tidewire.llm.line_dedup import drop_shared_lines
 from tidewire.llm.mixing import mix_sources
+from tidewire.llm.nearest import top_k
+from tidewire.llm.pieces import encode_samples, load_vocabulary
 from tidewire.llm.sharding import assign_shards
 from tidewire.llm.simhash import near_duplicates
-from tidewire.llm.text import read
+from tidewire.llm.text import held_out, read
+from tidewire.llm.toxicity import Classifier, learn as learn_toxicity, score_toxicity
 
 # Sources weigh 1, 2, 3, repeating, over the whole training; the first of each
 # three is drawn mostly early, the third mostly late.
@@ -20,7 +27,7 @@ SHARD_BYTES = 128 << 20
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the training mix takes of every document, in training order."""
     mixed = mix_sources(read(spark, data_dir, "documents"), CURRICULUM)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "position").orderBy("position")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "position").orderBy("position", "doc_id")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +52,52 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates(read(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Learned from the documents that aren't held out."""
+    return learn_toxicity(docs.where(~held_out("doc_id")), labels.where(~held_out("doc_id")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is."""
+    docs = read(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_classifier(docs, read(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = read(spark, data_dir, "documents")
+    found = predict_language(docs, docs.where(~held_out("doc_id")))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products, in steps of 1/1024, of every hundredth vector with all others."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        "vec_id",
+        F.when(
+            F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))),
+            F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))),
+        ).alias("vector"),
+    )
+    return top_k(vectors, "vec_id % 100 = 0")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(read(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Two distinct segmentations of every document into the pieces of a public model."""
+    vocabulary = load_vocabulary(model_file or piece_model())
+    samples = encode_samples(read(spark, data_dir, "documents"), vocabulary)
+    return samples.select("doc_id", "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_prob", "log_inclusion")
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
