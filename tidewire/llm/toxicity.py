@@ -26,7 +26,7 @@ PREFIXES = (4, 5, 6)
 # and this many times as often in them as in unlabelled text.
 MIN_DOCS, MIN_SHARE, MIN_RATIO = 3, 0.02, 5.0
 MOST_FEATURES = 2000
-STEPS, DECAY = 1000, 1e-4
+STEPS, DECAY = 3000, 1e-5
 
 
 @dataclass
