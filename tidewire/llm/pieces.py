@@ -258,11 +258,13 @@ def below(mass: np.ndarray, limit: float, noise: np.ndarray) -> np.ndarray:
 
 def sample_texts(vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, k: int) -> list[list[tuple]]:
     """For each text up to ``k`` distinct (piece ids, log probability, log inclusion probability)."""
-    words = [WORD.findall(" " + t) if t else [] for t in texts]
-    sizes = np.array([len(w) for w in words])
-    number = {}
-    places = np.array([number.setdefault(x, len(number)) for w in words for x in w], dtype=np.int64)
-    lattices = Lattices(vocabulary, list(number))
+    words, sizes = [], []
+    for text in texts:
+        before = len(words)
+        words += WORD.findall(" " + text) if text else []
+        sizes.append(len(words) - before)
+    places, different = pd.factorize(np.array(words, dtype=object))
+    lattices, sizes = Lattices(vocabulary, different.tolist()), np.array(sizes)
     starts = lattices.first[places]
     with np.errstate(over="ignore"):
         place = np.arange(len(starts), dtype=np.uint64) - np.repeat(np.cumsum(sizes) - sizes, sizes).astype(np.uint64)

@@ -26,7 +26,7 @@ PREFIXES = (4, 5, 6)
 # and this many times as often in them as in unlabelled text.
 MIN_DOCS, MIN_SHARE, MIN_RATIO = 3, 0.02, 5.0
 MOST_FEATURES = 2000
-STEPS, DECAY = 3000, 1e-5
+STEPS, DECAY = 2000, 0.01  # the decay is shared among the confirmed documents
 
 
 @dataclass
@@ -67,7 +67,7 @@ def train(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.n
         as_clean = x[1].T @ u / len(u) - prior * (x[0].T @ p) / len(p)
         risk = -np.log1p(-u).mean() + prior * np.log1p(-p).mean()
         slope = prior * as_toxic + as_clean if risk >= 0 else -as_clean
-        slope[:-1] += DECAY * ahead[:-1]
+        slope[:-1] += DECAY / len(p) * ahead[:-1]
         w, last = ahead - rate * slope, w
     return w[:-1], float(w[-1])
 
