@@ -77,9 +77,9 @@ def brute_force_changes(rows):
     return out
 
 
-@pytest.mark.parametrize("blocks", [1, 7, 64])
-def test_blocked_lag_equals_plain_lag(spark, blocks):
-    rng = random.Random(blocks)
+@pytest.mark.parametrize("block_seconds", [1, 3600, 10**9])
+def test_blocked_lag_equals_plain_lag(spark, block_seconds):
+    rng = random.Random(block_seconds)
     rows = []
     seq = 0
     for market, n in [("hot", 600), ("b", 40), ("c", 3), ("solo", 1)]:
@@ -91,7 +91,7 @@ def test_blocked_lag_equals_plain_lag(spark, blocks):
             price = None if rng.random() < 0.03 else round(rng.random(), 3)
             rows.append((seq, t, None if rng.random() < 0.01 else market, price))
     df = ticks(spark, rows)
-    got = {r.seq: r.prev_price for r in silver.price_changes(df, blocks=blocks).collect()}
+    got = {r.seq: r.prev_price for r in silver.price_changes(df, block_seconds=block_seconds).collect()}
     assert got == brute_force_changes(rows)
 
     w = Window.partitionBy("market_id").orderBy("event_time", "seq")

@@ -25,28 +25,18 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text as one JSON object; null when it is not one.
-
-    ``from_json`` alone gives an all-null struct (not a null) for text that
-    is not a JSON object, so the object test comes from ``json_object_keys``.
-    """
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def object_or_null(parsed: Column, text: Column, schema: T.StructType) -> Column:
-    """``parsed`` (the ``from_json`` of ``text``) when ``text`` is a JSON
-    object, else null.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse text as exactly one JSON object; null when it is anything else.
 
-    Any non-null field proves an object (a syntax error yields no field at
-    all), so ``json_object_keys`` only runs for rows where every field is
-    null: a second parse for a handful of rows instead of every row.
+    ``from_json`` reads the first object of a text and ignores what follows.
+    Read as the only element of an array, an object with trailing text or a
+    second object gives another number of elements or none.
     """
-    any_field = None
-    for field in schema.fields:
-        present = parsed[field.name].isNotNull()
-        any_field = present if any_field is None else (any_field | present)
-    return F.when(any_field, parsed).when(F.json_object_keys(text).isNotNull(), parsed)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT)
+    return F.when((F.size(listed) == 1) & text.rlike(r"\}\s*$"), listed[0])
 
 
 def decode_payload(value: Column, schema: T.StructType) -> Column:
@@ -60,5 +50,5 @@ def decimal_text_to_double(text: Column) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """Keys of a JSON object; null when the text is not a JSON object."""
+    """Keys of a JSON object; null when the text does not begin with one."""
     return F.json_object_keys(text)

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept when values enter an exact sum.
-EXACT_SCALE = 8
+# Decimal places of the values in an exact sum, and the magnitude it takes.
+EXACT_SCALE = 18
+EXACT_LIMIT = 1e12
 
 
 def round_half_even_exact(x: Column, places: int) -> Column:
@@ -56,19 +57,25 @@ def magnitude(x: Column, places: int = 2) -> Column:
 
 def _scaled(x: Column) -> Column:
     """``x`` as an exact integer count of 10^-EXACT_SCALE units; null for
-    infinities, NaN and magnitudes beyond 38 digits."""
-    finite = F.abs(x) < F.lit(1e29)
-    return F.when(finite, F.round(x * F.lit(10.0**EXACT_SCALE)).cast("decimal(38,0)"))
+    infinities, NaN and magnitudes of EXACT_LIMIT or more."""
+    units = x.cast(f"decimal(38,{EXACT_SCALE})") * F.lit(10**EXACT_SCALE).cast("decimal(19,0)")
+    return F.when(F.abs(x) < F.lit(EXACT_LIMIT), units.cast("decimal(38,0)"))
+
+
+def bounded_mean(x: Column) -> Column:
+    """Aggregate: mean of the non-null values, never outside their range, so
+    that the mean of equal values is that value."""
+    return F.greatest(F.min(x), F.least(F.max(x), F.avg(x)))
 
 
 def exact_mean_rounded(x: Column, places: int) -> Column:
     """Aggregate: mean of the non-null values of ``x``, computed exactly and
     rounded once, half away from zero, to ``places``.  Null when there are
-    no values.  Infinities, NaN and magnitudes of 1e29 or more have no exact
+    no values.  Infinities, NaN and magnitudes of 1e12 or more have no exact
     sum; they are left out of it (and of the count) rather than failing the
     job.  The whole aggregate stays small enough for generated code.
 
-    Values are summed as integers of 10^-8 units in a 38-digit decimal, and
+    Values are summed as integers of 10^-18 units in a 38-digit decimal, and
     the rounded quotient comes from an integral division, so the answer is
     the same however the rows are partitioned.
     """

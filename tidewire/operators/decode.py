@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.functions.json import object_or_null, payload_text
+from tidewire.functions.json import parse_object, payload_text
 from tidewire.functions.time import parse_event_time
 from tidewire.schemas import OBSERVATION_PAYLOAD, TICK_PAYLOAD
 
@@ -27,11 +27,10 @@ def with_parsed(df: DataFrame, text: F.Column, schema: T.StructType) -> DataFram
     read the parsed column instead of repeating the JSON parse once per
     field they mention.
     """
-    raw = df.withColumn("_text", text).select(
-        "*", F.explode(F.array(F.from_json(F.col("_text"), schema))).alias("_parsed")
-    )
-    payload = object_or_null(F.col("_parsed"), F.col("_text"), schema)
-    return raw.withColumn(PAYLOAD, payload).drop("_parsed", "_text")
+    texts = df.withColumn("_text", text)
+    return texts.select(
+        "*", F.explode(F.array(parse_object(F.col("_text"), schema))).alias(PAYLOAD)
+    ).drop("_text")
 
 
 def with_payload(topic: DataFrame, schema: T.StructType) -> DataFrame:

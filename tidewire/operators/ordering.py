@@ -2,12 +2,12 @@
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key
 to one task, so a hot key (one market can carry a large share of all ticks,
-or most of them in one burst) becomes a single giant sort.  Here the rows are
-first range-partitioned on the full order (key, time, tiebreak): Spark
-samples the data and cuts it into blocks of similar size, each a contiguous
-run of that order, however skewed the keys or times are.  ``lag`` runs
-within (key, block), and the first row of a key in each block takes the last
-value of the key's previous non-empty block from a small per-block summary.
+or most of them in one burst) becomes a single giant sort.  Here the time is
+cut into blocks of fixed width, and a task gets one key's rows of one block.
+``lag`` runs within (key, block), and the first row of a key in each block takes
+the last value of the key's previous non-empty block from a small per-block
+summary.  A row's block depends on the row alone, so the result is the same
+however often and wherever Spark computes it.
 The result equals the plain ``lag`` exactly.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+BLOCK_SECONDS = 3600
 
 
 def previous_in_order(
@@ -26,21 +27,16 @@ def previous_in_order(
     tiebreak: str,
     value: str,
     out: str,
-    blocks: int | None = None,
+    block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the row just before, per ``key``, in
     (``time_col``, ``tiebreak`` nulls last) order; null for a key's first row.
 
-    ``blocks`` is the number of range blocks (default: the session's shuffle
-    partitions).  The per-block summary is read from the same shuffle output
-    as the rows, and only that summary (at most one row per key and block)
-    moves again.
+    ``time_col`` must not be null.  Rows move once; only the summary (at most one
+    row per key and block) moves again.
     """
-    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(time_col).asc(), F.col(tiebreak).asc_nulls_last()]
-    blocked = df.repartitionByRange(n, F.col(key).asc(), *order).withColumn(
-        BLOCK, F.spark_partition_id()
-    )
+    blocked = df.withColumn(BLOCK, F.floor(F.unix_seconds(time_col) / block_seconds))
 
     in_block = Window.partitionBy(key, BLOCK).orderBy(*order)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.functions.json import decimal_text_to_double, object_keys
+from tidewire.functions.json import decimal_text_to_double, object_keys, parse_object
 from tidewire.schemas import MEASURES, OBSERVATION_PAYLOAD, TICK_PAYLOAD
 
 # Price keys of a quote body: the first present key wins, even with a null value.
@@ -46,8 +46,8 @@ def _reason(status: Column) -> Column:
 def _quote_price(body: Column) -> Column:
     """The chosen price of a quote body as a double, or null when it does not
     convert or neither key is present."""
-    keys = object_keys(body)
-    parsed = F.from_json(body, _QUOTE_BODY)
+    parsed = parse_object(body, _QUOTE_BODY)
+    keys = F.when(parsed.isNotNull(), object_keys(body))
     chosen = F.when(F.array_contains(keys, "mid_price"), parsed["mid_price"]).when(
         F.array_contains(keys, "mid"), parsed["mid"]
     )
@@ -81,7 +81,7 @@ def assess_forecasts(responses: DataFrame) -> DataFrame:
     first minutely entry; a body that is not a JSON object has no timeline,
     so it fails the entry checks by itself.
     """
-    body = F.from_json(F.col("body"), _FORECAST_BODY)
+    body = parse_object(F.col("body"), _FORECAST_BODY)
     first_text = F.try_element_at(body["timelines"]["minutely"], F.lit(1))
     with_first = _fenced(responses, first_text, "_first")
     first = F.col("_first")

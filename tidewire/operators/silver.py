@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.labels import pressure_anomaly, price_direction, wind_severity
 from tidewire.functions.numeric import price_change, price_change_pct
-from tidewire.operators.ordering import previous_in_order
+from tidewire.operators.ordering import BLOCK_SECONDS, previous_in_order
 from tidewire.schemas import SILVER_OBSERVATION_COLUMNS, SILVER_TICK_COLUMNS
 
 
@@ -38,12 +38,12 @@ def apply_change_columns(with_prev: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(bronze_ticks: DataFrame, blocks: int | None = None) -> DataFrame:
+def price_changes(bronze_ticks: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Silver price changes: every valid tick but its market's first, compared
     with the tick just before it in (event_time, seq) order."""
     ticks = valid_ticks(bronze_ticks).select("seq", "event_time", "market_id", "yes_price")
     with_prev = previous_in_order(
-        ticks, "market_id", "event_time", "seq", "yes_price", "prev_price", blocks
+        ticks, "market_id", "event_time", "seq", "yes_price", "prev_price", block_seconds
     )
     return apply_change_columns(with_prev.filter(F.col("prev_price").isNotNull()))
 

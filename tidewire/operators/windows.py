@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.functions.numeric import exact_mean_rounded
+from tidewire.functions.numeric import bounded_mean, exact_mean_rounded
 from tidewire.functions.time import DEFAULT_WINDOW_SECONDS, bucket_floor, bucket_nearest
 
 # Window means of the observation series: (output column, input column).
@@ -51,7 +51,7 @@ def window_ts(t: Column, align: str = "floor", width: int = DEFAULT_WINDOW_SECON
 
 def _mean(column: str, places: int | None) -> Column:
     if places is None:
-        return F.avg(column)
+        return bounded_mean(F.col(column))
     return exact_mean_rounded(F.col(column), places)
 
 

@@ -9,12 +9,14 @@ written table, so the write path itself is what gets checked.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.time import utc_date
 from tidewire.operators import decode, gold, quality, responses, silver, windows
-from tidewire.plans import layers
+from tidewire.plans import layers, queries
 from tidewire.session import new_run_dir
 from tidewire.sources.tables import (
     append_table,
@@ -25,6 +27,8 @@ from tidewire.sources.tables import (
     read_table,
 )
 
+LOG = logging.getLogger(__name__)
+
 STAGED_TICKS_VIEW = "staged_ticks"
 STAGED_OBSERVATIONS_VIEW = "staged_observations"
 MART_LEAD_LAG_VIEW = "mart_lead_lag"
@@ -41,10 +45,10 @@ def ingest_weather_backfill(lines: DataFrame, bronze_backfill_path: str) -> int:
     return append_table(decode.decode_backfill(lines), bronze_backfill_path)
 
 
-def ingest_price_backfill(records: DataFrame, bronze_backfill_path: str) -> int:
-    """Append downloaded price-history tick records to the backfill folder of
+def ingest_price_backfill(ticks: DataFrame, bronze_backfill_path: str) -> int:
+    """Append archived price history, as bronze ticks, to the backfill folder of
     bronze ticks; returns the rows appended."""
-    return append_table(decode.ticks_from_records(records), bronze_backfill_path)
+    return append_table(ticks, bronze_backfill_path)
 
 
 # ------------------------------------------------------------------ silver
@@ -205,14 +209,84 @@ def ingest_weather_backfill_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def ingest_price_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the price history held in the stored price-endpoint responses (the
-    accepted quotes) into a fresh bronze ticks backfill folder."""
+    """Load the archived price history into a fresh bronze ticks backfill folder."""
     path = f"{new_run_dir(spark, 'price_backfill')}/bronze_backfill"
-    records = responses.normalize_quotes(layers.quote_responses(spark, data_dir))
-    ingest_price_backfill(records, path)
+    ingest_price_backfill(layers.backfill_ticks(spark, data_dir), path)
     return read_table(spark, path)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str, order: str | None = None) -> DataFrame:
+    """Write ``rows`` as table ``name`` of a fresh run folder, report the row
+    count, and return the written table, sorted if an order is named."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    LOG.info("%s: %d rows written to %s", name, overwrite_table(rows, path), path)
+    table = read_table(spark, path)
+    return table.orderBy(order) if order else table
+
+
+def gold_significant_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of price moves above 5 percent, written anew."""
+    return _stored(spark, queries.gold_significant_moves(spark, data_dir), "significant_moves", "event_time")
+
+
+def gold_market_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of window prices and weather, written anew."""
+    signals = queries.gold_market_weather_signals(spark, data_dir)
+    return _stored(spark, signals, "market_weather_signals", "window_ts")
+
+
+def mart_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead-lag mart, written anew and published by name."""
+    mart = _stored(spark, queries.mart_lead_lag(spark, data_dir), MART_LEAD_LAG_VIEW)
+    return publish_view(mart, MART_LEAD_LAG_VIEW)
+
+
+def mart_signal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move-summary mart, written anew and published by name."""
+    mart = _stored(spark, queries.mart_signal_accuracy(spark, data_dir), MART_SIGNAL_ACCURACY_VIEW)
+    return publish_view(mart, MART_SIGNAL_ACCURACY_VIEW)
+
+
+def silver_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver price changes as appended to their table."""
+    return _stored(spark, queries.silver_price_changes(spark, data_dir), "silver_price_changes")
+
+
+def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver observations as appended to their table."""
+    return _stored(spark, queries.silver_observations(spark, data_dir), "silver_observations")
+
+
+def staged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of silver price changes that SQL models read."""
+    return publish_view(queries.staged_ticks(spark, data_dir), STAGED_TICKS_VIEW)
+
+
+def staged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of silver observations that SQL models read."""
+    return publish_view(queries.staged_observations(spark, data_dir), STAGED_OBSERVATIONS_VIEW)
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table with the unusable messages of both topics."""
+    return _stored(spark, queries.quarantine_bad_messages(spark, data_dir), "quarantine")
+
+
+def reject_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of rejected endpoint responses."""
+    return _stored(spark, queries.reject_responses(spark, data_dir), "rejected_responses")
+
+
+def publish_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price-topic messages that were appended to the topic."""
+    return _stored(spark, queries.publish_tick_messages(spark, data_dir), "price_topic")
+
+
+def publish_observation_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation-topic messages that were appended to the topic."""
+    return _stored(spark, queries.publish_observation_messages(spark, data_dir), "weather_topic")
+
+
 def compact_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both silver tables (one file per write task), compact them into
     a new location, and return the row count of each compacted copy."""

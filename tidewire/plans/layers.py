@@ -43,6 +43,11 @@ def bronze_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_ticks(price_topic(spark, data_dir))
 
 
+def backfill_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived price history as bronze ticks."""
+    return decode.decode_tick_lines(spark.read.parquet(table_path(data_dir, "price_backfill")))
+
+
 def live_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_observations(weather_topic(spark, data_dir))
 

@@ -11,15 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators import gold, quality, responses, silver, sketches, stats, timing
+from tidewire.operators import decode, gold, quality, responses, silver, sketches, stats, timing
 from tidewire.plans import layers
 
 # ---------------------------------------------------------------- bronze
 
 
 def bronze_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price message decoded into a bronze tick with its event time."""
-    return layers.bronze_ticks(spark, data_dir)
+    """Live ticks and archived price history together, overlaps kept."""
+    return decode.bronze_ticks(layers.bronze_ticks(spark, data_dir), layers.backfill_ticks(spark, data_dir))
+
+
+def price_backfill_live_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market hours present in both the live feed and the archived price history."""
+    return quality.backfill_live_overlap(
+        layers.bronze_ticks(spark, data_dir), layers.backfill_ticks(spark, data_dir), "market_id"
+    )
 
 
 def live_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tidewire.schemas import TOPIC_LOG
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
+def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A folder and an optional file-name filter for a file or folder path."""
-    if path.endswith(".parquet") and not path.endswith("/"):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return os.path.dirname(path) or ".", os.path.basename(path)
     return path, None
 
@@ -103,7 +105,7 @@ def read_topic_stream(
     """
     if fmt == "kafka":
         return _from_kafka(spark.readStream, path, topic, max_offsets_per_trigger)
-    folder, name = _split_file(path)
+    folder, name = _split_file(spark, path)
     reader = spark.readStream.schema(TOPIC_LOG)
     if name:
         reader = reader.option("pathGlobFilter", name)
