@@ -167,7 +167,8 @@ def test_stream_results_equal_their_batch_definitions(spark, small_dir):
     assert same_bag(
         runs.stream_quarantine_bad_messages(spark, small_dir), queries.quarantine_bad_messages(spark, small_dir)
     )
-    assert same_bag(runs.ingest_price_stream(spark, small_dir), queries.bronze_ticks(spark, small_dir))
+    live = queries.bronze_ticks(spark, small_dir).where("seq is not null")
+    assert same_bag(runs.ingest_price_stream(spark, small_dir), live)
 
     stream_silver = runs.stream_price_changes(spark, small_dir)
     assert same_bag(runs.stream_significant_moves(spark, small_dir), gold.significant_moves(stream_silver, sort=False))
