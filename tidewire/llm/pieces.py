@@ -99,10 +99,11 @@ class Lattices:
     """The lattices of many words, as flat arrays of arcs.
 
     Every character is a node; the arcs that leave it are the pieces that begin
-    there.  Arcs are sorted by node.  ``edge`` is the node's number plus the
-    cumulative probability of its arcs, so that one binary search finds the arc
-    for a node and a random number.  ``after`` is -1 at the end of a word.  A
-    negative ``piece`` is a character that its bytes spell.
+    there.  Arcs are sorted by node; those of node ``n`` begin at ``first_arc[n]``.
+    ``reached`` is the cumulative probability of a node's arcs, above 1 for its
+    last, so that a random number chooses an arc within a few steps.  ``after`` is
+    -1 at the end of a word.  A negative ``piece`` is a character that its bytes
+    spell.
     """
 
     vocabulary: Vocabulary
@@ -118,9 +119,9 @@ class Lattices:
         self.log_p = weight + behind[np.where(after == ends[node], len(chars), after)] - behind[node]
         reached = np.cumsum(np.exp(self.log_p))
         last = np.flatnonzero(np.diff(node, append=len(chars)))
-        done = np.concatenate([[0.0], reached[last]])
-        self.edge = node + np.minimum(1.0, reached - done[node])
-        self.edge[last] = node[last] + 1.0
+        self.node, self.first_arc = node, np.concatenate([[0], last + 1])
+        self.reached = reached - np.concatenate([[0.0], reached[last]])[node]
+        self.reached[last] = 2.0
         self.after, self.piece = np.where(after == ends[node], -1, after), piece
 
     def _arcs(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -171,7 +172,11 @@ class Lattices:
         at = np.flatnonzero(nodes >= 0)
         here = nodes[at]
         while len(at):
-            arcs = np.searchsorted(self.edge, here + uniform(keys[at], len(steps)), side="right")
+            arcs, chance = self.first_arc[here], uniform(keys[at], len(steps))
+            beyond = np.flatnonzero(self.reached[arcs] <= chance)
+            while len(beyond):
+                arcs[beyond] += 1
+                beyond = beyond[self.reached[arcs[beyond]] <= chance[beyond]]
             steps.append((at, arcs))
             counts[at] += 1
             here = self.after[arcs]
@@ -226,9 +231,8 @@ class Search:
             return None
         source, lattices = self.found[k], self.lattices
         taken = source.left.setdefault(step, [int(source.arcs[step])])
-        node = int(np.ceil(lattices.edge[taken[0]])) - 1
-        first, last = np.searchsorted(lattices.edge, [node, node + 1], side="right") - [0, 1]
-        rest = np.array([a for a in range(first, last + 1) if a not in taken])
+        node = lattices.node[taken[0]]
+        rest = np.array([a for a in range(*lattices.first_arc[node : node + 2]) if a not in taken])
         p = np.exp(lattices.log_p[rest])
         salt = 2000 + 100 * len(self.found) + len(taken)
         arc = int(rest[min(len(rest) - 1, np.searchsorted(np.cumsum(p) / p.sum(), uniform(self.key, salt), side="right"))])
