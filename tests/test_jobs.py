@@ -64,3 +64,18 @@ def test_day_partitioned_silver_prunes_days(spark, scratch, small_dir):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_date" in plan
     assert one_day.count() == table.filter(f"to_date(event_time) = '{day}'").count()
+
+
+def test_dashboard_and_mart_read_stored_layers(spark, small_dir):
+    summary = jobs.dashboard_summary(spark, small_dir)
+    assert {f.rsplit("/", 2)[-2] for f in summary.inputFiles()} == {"price_windows", "weather_windows"}
+    keys = ["market_id", "location_id", "first_window", "last_window"]
+    expected = queries.dashboard_summary(spark, small_dir).select(keys)
+    assert summary.count() > 0 and summary.select(keys).exceptAll(expected).count() == 0
+    assert summary.count() == expected.count()
+
+    mart = jobs.mart_lead_lag(spark, small_dir)
+    assert {f.rsplit("/", 2)[-2] for f in mart.inputFiles()} == {"mart_lead_lag"}
+    staged = {f.rsplit("/", 2)[-2] for f in spark.table("staged_ticks").inputFiles()}
+    assert staged == {"price_changes"} and spark.table("mart_lead_lag").count() == mart.count() > 0
+    assert jobs.serving_weather_windows(spark, small_dir).count() == queries.serving_weather_windows(spark, small_dir).count()

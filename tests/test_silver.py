@@ -114,13 +114,10 @@ def test_enrich_keeps_every_row(spark):
     assert len(out) == 2 and all(r.wind_severity == "CALM" and r.pressure_anomaly is None for r in out)
 
 
-def test_silver_rows_without_ordering_equal_silver_rows(spark, medium_dir):
-    from tidewire.plans import layers
-
-    full = layers.silver_ticks(spark, medium_dir).select("seq", "event_time", "market_id", "yes_price")
-    fast = layers.silver_tick_rows(spark, medium_dir)
-    assert fast.count() == full.count()
-    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+def test_backfilled_ticks_lose_only_the_first(spark):
+    """Ticks without an offset, some at the same time, still lose one row per market."""
+    rows = [(None, 0, "m", 0.1), (None, 0, "m", 0.1), (None, 180, "m", 0.4)]
+    assert silver.price_changes(ticks(spark, rows)).count() == 2
 
 
 def test_latest_price_from_ticks_equals_latest_silver_row(spark, odd_dir):

@@ -8,6 +8,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidewire.operators import decode
 from tidewire.schemas import SILVER_TICKS, TOPIC_LOG
@@ -177,3 +178,47 @@ def test_stream_results_equal_their_batch_definitions(spark, small_dir):
         stream_silver.select("market_id", "seq", "price_direction"), ["market_id", "seq"]
     ).select("market_id", "event_time", "yes_price", "price_direction", "seq")
     assert same_bag(runs.stream_latest_price(spark, small_dir), latest)
+
+
+def rounded(df):
+    """Means depend on the order of their sum in the last bits."""
+    return df.select([F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
+
+
+def until_watermark(windows, *streams):
+    """Windows that ended ten minutes before the latest event of every stream."""
+    latest = min(s.agg(F.unix_seconds(F.max("event_time"))).first()[0] for s in streams)
+    return windows.where(F.col("window_ts") + 1800 <= latest - 600)
+
+
+def test_window_streams_emit_every_closed_window(spark, small_dir):
+    from tidewire.operators import silver, windows
+    from tidewire.plans import layers
+    from tidewire.streaming import runs
+
+    ticks, obs = layers.bronze_ticks(spark, small_dir), layers.live_observations(spark, small_dir)
+    prices, weather = windows.tick_windows(silver.valid_ticks(ticks)), windows.observation_windows(obs)
+    got = runs.stream_tick_windows(spark, small_dir)
+    assert got.count() > 0 and same_bag(rounded(got), rounded(until_watermark(prices, ticks).select(got.columns)))
+    got = runs.stream_observation_windows(spark, small_dir)
+    assert got.count() > 0 and same_bag(rounded(got), rounded(until_watermark(weather, obs).select(got.columns)))
+    got = runs.stream_window_join(spark, small_dir)
+    both = until_watermark(prices.join(weather, "window_ts"), ticks, obs)
+    assert got.count() > 0 and same_bag(rounded(got), rounded(both.select(got.columns)))
+
+
+def test_far_future_tick_does_not_stop_windows(spark, scratch):
+    topic_dir, out, ckpt = f"{scratch}/topic", f"{scratch}/windows", f"{scratch}/ckpt"
+    junk = json.dumps({"ts": "2099-01-01T00:00:00Z", "market_id": "m", "token_id": "1", "yes_price": 0.9})
+    batches = [
+        [tick(1, 0, "m", 0.2), (2, 0, T0, junk.encode())],
+        [tick(3, 10, "m", 0.4), tick(4, 40, "m", 0.5)],
+        [tick(5, 200, "m", 0.6)],
+    ]
+    for rows in batches:
+        append_topic_file(spark, topic_dir, rows)
+        stream = jobs.tick_window_stream(jobs.windowed_topic_stream(spark, topic_dir, "price"))
+        run_to_completion(jobs.start_window_stream(stream, out, ckpt, "future_tick", DRAIN))
+    found = {(r.window_ts, round(r.avg_yes_price, 9), r.tick_count) for r in spark.read.parquet(out).collect()}
+    start = int(T0.timestamp())
+    assert found == {(start, 0.3, 2), (start + 1800, 0.5, 1)}

@@ -38,23 +38,25 @@ def with_payload(topic: DataFrame, schema: T.StructType) -> DataFrame:
     return with_parsed(topic, payload_text(F.col("value")), schema)
 
 
-def _flatten(df: DataFrame, schema: T.StructType, seq: F.Column) -> DataFrame:
+def _flatten(df: DataFrame, schema: T.StructType, seq: F.Column, *keep: str) -> DataFrame:
     fields = [F.col(f"{PAYLOAD}.{f.name}").alias(f.name) for f in schema.fields]
-    return df.select(seq.cast("long").alias("seq"), *fields).withColumn(
+    return df.select(*keep, seq.cast("long").alias("seq"), *fields).withColumn(
         "event_time", parse_event_time(F.col("ts"))
     )
 
 
-def decode_ticks(topic: DataFrame) -> DataFrame:
+def decode_ticks(topic: DataFrame, *keep: str) -> DataFrame:
     """Price topic rows to bronze ticks: seq, ts, market_id, token_id,
-    yes_price, event_time.  ``seq`` is the topic offset."""
-    return _flatten(with_payload(topic, TICK_PAYLOAD), TICK_PAYLOAD, F.col("kafka_offset"))
+    yes_price, event_time.  ``seq`` is the topic offset; ``keep`` names topic
+    columns to carry along."""
+    return _flatten(with_payload(topic, TICK_PAYLOAD), TICK_PAYLOAD, F.col("kafka_offset"), *keep)
 
 
-def decode_observations(topic: DataFrame) -> DataFrame:
-    """Observation topic rows to bronze observations (11 fields, seq, event_time)."""
+def decode_observations(topic: DataFrame, *keep: str) -> DataFrame:
+    """Observation topic rows to bronze observations (11 fields, seq,
+    event_time), and the topic columns that ``keep`` names."""
     return _flatten(
-        with_payload(topic, OBSERVATION_PAYLOAD), OBSERVATION_PAYLOAD, F.col("kafka_offset")
+        with_payload(topic, OBSERVATION_PAYLOAD), OBSERVATION_PAYLOAD, F.col("kafka_offset"), *keep
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.functions.labels import wind_severity
 from tidewire.functions.numeric import exact_mean_rounded, magnitude, round_half_up
 from tidewire.functions.time import DEFAULT_WINDOW_SECONDS, epoch_to_timestamp, utc_date
-from tidewire.operators.stats import spread_before_expansion
+from tidewire.operators.stats import join_windows
 from tidewire.operators.windows import (
     STAGED_OBSERVATION_MEANS,
     observation_windows,
@@ -83,11 +83,9 @@ def pair_windows(tick_win: DataFrame, obs_win: DataFrame) -> DataFrame:
     market pairs with every location present in that window.
 
     Both sides are already aggregated to one row per window and key, so the
-    join is between two tables far smaller than the raw streams; the tick
-    side is spread over the full parallelism because the join multiplies it
-    by the locations of each window.
+    join is between two tables far smaller than the raw streams.
     """
-    return spread_before_expansion(tick_win, "window_ts").join(obs_win, "window_ts", "inner")
+    return join_windows(tick_win, obs_win)
 
 
 def tick_windows_nearest(staged_ticks: DataFrame) -> DataFrame:

@@ -48,25 +48,6 @@ def price_changes(bronze_ticks: DataFrame, block_seconds: int = BLOCK_SECONDS) -
     return apply_change_columns(with_prev.filter(F.col("prev_price").isNotNull()))
 
 
-def price_change_rows(bronze_ticks: DataFrame) -> DataFrame:
-    """The rows of :func:`price_changes` (seq, event_time, market_id,
-    yes_price) without the change columns: every valid tick but its market's
-    first in (event_time, seq) order.
-
-    Queries that only need which ticks are silver rows (window means and
-    counts) use this instead of the ordered pass: the first tick of each
-    market comes from one partially aggregated ``min_by`` (one row per
-    market) and is removed with an anti-join, so there is no sort of the
-    ticks at all.  Offsets are unique, so exactly one tick per market goes.
-    """
-    ticks = valid_ticks(bronze_ticks).select("seq", "event_time", "market_id", "yes_price")
-    first = F.min_by(F.col("seq"), F.struct(F.col("event_time"), F.col("seq").isNull(), F.col("seq")))
-    firsts = ticks.groupBy("market_id").agg(first.alias("seq"))
-    return ticks.join(firsts, ["market_id", "seq"], "left_anti").select(
-        "seq", "event_time", "market_id", "yes_price"
-    )
-
-
 def latest_price(silver_ticks: DataFrame) -> DataFrame:
     """Latest silver row of every market: greatest event_time, then greatest seq.
 

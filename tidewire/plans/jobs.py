@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.time import utc_date
-from tidewire.operators import decode, gold, quality, responses, silver, windows
+from tidewire.operators import decode, gold, quality, responses, silver, stats, windows
 from tidewire.plans import layers, queries
 from tidewire.session import new_run_dir
 from tidewire.sources.tables import (
@@ -215,13 +215,13 @@ def ingest_price_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, path)
 
 
-def _stored(spark: SparkSession, rows: DataFrame, name: str, order: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Write ``rows`` as table ``name`` of a fresh run folder, report the row
     count, and return the written table, sorted if an order is named."""
     path = f"{new_run_dir(spark, name)}/{name}"
     LOG.info("%s: %d rows written to %s", name, overwrite_table(rows, path), path)
     table = read_table(spark, path)
-    return table.orderBy(order) if order else table
+    return table.orderBy(*order) if order else table
 
 
 def gold_significant_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,13 +232,46 @@ def gold_significant_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_market_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of window prices and weather, written anew."""
     signals = queries.gold_market_weather_signals(spark, data_dir)
-    return _stored(spark, signals, "market_weather_signals", "window_ts")
+    return _stored(spark, signals, "market_weather_signals", "window_ts", "location_id")
+
+
+def _silver_tables(spark: SparkSession, data_dir: str, run: str) -> tuple[str, str]:
+    """Write both silver tables under ``run``; returns their paths."""
+    ticks_path, obs_path = f"{run}/silver/price_changes", f"{run}/silver/observations"
+    build_silver_ticks(layers.bronze_ticks(spark, data_dir), ticks_path)
+    build_silver_observations(layers.bronze_observations(spark, data_dir), obs_path)
+    return ticks_path, obs_path
 
 
 def mart_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead-lag mart, written anew and published by name."""
-    mart = _stored(spark, queries.mart_lead_lag(spark, data_dir), MART_LEAD_LAG_VIEW)
-    return publish_view(mart, MART_LEAD_LAG_VIEW)
+    """The lead-lag mart, written anew from the staging views of the silver
+    tables and published by name."""
+    register_staging_views(spark, *_silver_tables(spark, data_dir, new_run_dir(spark, "silver")))
+    rows = gold.lead_lag_mart(spark.table(STAGED_TICKS_VIEW), spark.table(STAGED_OBSERVATIONS_VIEW))
+    return publish_view(_stored(spark, rows, MART_LEAD_LAG_VIEW, "window_ts", "location_id"), MART_LEAD_LAG_VIEW)
+
+
+def _serving_tables(spark: SparkSession, data_dir: str) -> str:
+    """Write both serving tables into a fresh run folder; returns their folder."""
+    run = new_run_dir(spark, "serving")
+    counts = write_serving_tables(spark, *_silver_tables(spark, data_dir, run), f"{run}/serving")
+    LOG.info("serving tables written to %s: %s", run, counts)
+    return f"{run}/serving"
+
+
+def serving_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather serving table, written anew together with the price one."""
+    return read_table(spark, f"{_serving_tables(spark, data_dir)}/weather_windows")
+
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline dashboard metrics, computed from the two serving tables alone."""
+    return stats.headline_metrics(*read_serving_tables(spark, _serving_tables(spark, data_dir)))
+
+
+def dashboard_metric_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline dashboard metrics as display text, from the two serving tables."""
+    return stats.dashboard_metric_text(dashboard_summary(spark, data_dir))
 
 
 def mart_signal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,9 +324,7 @@ def compact_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both silver tables (one file per write task), compact them into
     a new location, and return the row count of each compacted copy."""
     run = new_run_dir(spark, "compact")
-    ticks_path, obs_path = f"{run}/silver/price_changes", f"{run}/silver/observations"
-    build_silver_ticks(layers.bronze_ticks(spark, data_dir), ticks_path)
-    build_silver_observations(layers.bronze_observations(spark, data_dir), obs_path)
+    ticks_path, obs_path = _silver_tables(spark, data_dir, run)
     result = compact_silver(
         spark, {"price_changes": ticks_path, "observations": obs_path}, f"{run}/compacted"
     )

@@ -168,7 +168,7 @@ def observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_market_weather_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's window price beside every location's window weather."""
     return gold.market_weather_signals(
-        layers.silver_tick_rows(spark, data_dir), layers.silver_observations(spark, data_dir)
+        layers.silver_ticks(spark, data_dir), layers.silver_observations(spark, data_dir)
     )
 
 
@@ -299,11 +299,9 @@ def feed_gap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline dashboard metrics per market and location."""
-    tick_win = layers.tick_windows(spark, data_dir)
-    weather_win = layers.serving_weather_windows(spark, data_dir)
-    corr = stats.correlation(stats.price_pressure_pairs(tick_win, weather_win))
-    latest = stats.latest_window_change(tick_win, weather_win)
-    return stats.dashboard_summary(corr, latest, stats.series_time_range(tick_win))
+    return stats.headline_metrics(
+        layers.tick_windows(spark, data_dir), layers.serving_weather_windows(spark, data_dir)
+    )
 
 
 def dashboard_metric_text(spark: SparkSession, data_dir: str) -> DataFrame:

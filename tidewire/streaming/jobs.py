@@ -26,6 +26,8 @@ from tidewire.streaming.price_state import stream_price_changes
 from tidewire.streaming.sinks import idempotent_batch_writer, replacing_writer
 
 LATENESS_BOUND = "10 minutes"
+# Event times further ahead of the broker's clock than this are taken for junk.
+AHEAD_BOUND = "1 hour"
 TICK_TRIGGER = {"processingTime": "30 seconds"}
 OBSERVATION_TRIGGER = {"processingTime": "60 seconds"}
 
@@ -104,6 +106,22 @@ def decoded_topic_stream(
     return decoded.withWatermark("event_time", LATENESS_BOUND)
 
 
+def windowed_topic_stream(
+    spark: SparkSession, source: str, kind: str, fmt: str = "parquet", topic: str | None = None
+) -> DataFrame:
+    """:func:`decoded_topic_stream` for event-time windows.
+
+    A single event time in the far future would push the watermark past all
+    later rows, which would then be left out as late.  Rows dated more than
+    ``AHEAD_BOUND`` after the broker stored them are therefore left out here;
+    bronze keeps them.
+    """
+    decoder = decode.decode_ticks if kind == "price" else decode.decode_observations
+    decoded = decoder(read_topic_stream(spark, source, fmt, topic), "broker_time")
+    timely = F.col("event_time") <= F.col("broker_time") + F.expr(f"interval {AHEAD_BOUND}")
+    return decoded.filter(timely).drop("broker_time").withWatermark("event_time", LATENESS_BOUND)
+
+
 def start_topic_ingest(
     spark: SparkSession,
     source: str,
@@ -336,7 +354,7 @@ def _event_windows(stream: DataFrame, key: str, aggs: list, width: int) -> DataF
 def tick_window_stream(bronze_ticks: DataFrame, width: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Bronze ticks aggregated into event-time windows per market.
 
-    The input carries the 10-minute watermark of :func:`decoded_topic_stream`:
+    The input carries the 10-minute watermark of :func:`windowed_topic_stream`:
     a window is emitted once the watermark passes its end and its state is
     dropped, and ticks arriving later than that are left out of it."""
     ticks = silver.valid_ticks(bronze_ticks)

@@ -208,7 +208,7 @@ def stream_quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFr
 def stream_tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time 30-minute windows of bronze ticks emitted by the stream."""
     run = new_run_dir(spark, "stream_tick_windows")
-    ticks = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
+    ticks = jobs.windowed_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
     out = f"{run}/tick_windows"
     windows = jobs.tick_window_stream(ticks).drop("window")
     run_to_completion(
@@ -220,7 +220,7 @@ def stream_tick_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time 30-minute windows of bronze observations emitted by the stream."""
     run = new_run_dir(spark, "stream_obs_windows")
-    obs = jobs.decoded_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
+    obs = jobs.windowed_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
     out = f"{run}/observation_windows"
     windows = jobs.observation_window_stream(obs).drop("window")
     run_to_completion(
@@ -232,8 +232,8 @@ def stream_observation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed price and weather streams joined on the window."""
     run = new_run_dir(spark, "stream_window_join")
-    ticks = jobs.decoded_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
-    obs = jobs.decoded_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
+    ticks = jobs.windowed_topic_stream(spark, table_path(data_dir, "price_messages"), "price")
+    obs = jobs.windowed_topic_stream(spark, table_path(data_dir, "weather_messages"), "weather")
     out = f"{run}/signals"
     joined = jobs.window_join_stream(ticks, obs)
     run_to_completion(
