@@ -26,7 +26,7 @@ def all_segmentations(vocabulary, word: str) -> dict[tuple, float]:
         if node < 0:
             found[ids] = p
             return
-        for arc in np.flatnonzero(np.ceil(lattice.edge) - 1 == node):
+        for arc in range(*lattice.first_arc[node : node + 2]):
             follow(lattice.after[arc], (*ids, int(lattice.piece[arc])), p * math.exp(lattice.log_p[arc]))
 
     follow(0, (), 1.0)
