@@ -37,8 +37,9 @@ CHARS_AT_ONCE = 1 << 21
 class Vocabulary:
     """The pieces of a model as a tree of characters, in which a space stands for the space sign.
 
-    ``steps`` are the sorted codes of (state, next character), ``states`` the states
-    they lead to.  A state has a piece (or -1) and the piece's log weight.
+    ``steps`` is a hash table of codes of (state, next character), -1 where it is
+    free, and ``states`` has the states they lead to.  A state has a piece (or -1)
+    and the piece's log weight.
     """
 
     steps: np.ndarray
@@ -49,6 +50,37 @@ class Vocabulary:
     byte_weight: float
     encoded: list[bytes]
 
+    def follow(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states that the codes lead to, and whether there is one."""
+        at = slots(codes, len(self.steps))
+        other = np.flatnonzero((self.steps[at] != codes) & (self.steps[at] >= 0))
+        while len(other):
+            at[other] = (at[other] + 1) % len(self.steps)
+            there = self.steps[at[other]]
+            other = other[(there != codes[other]) & (there >= 0)]
+        return self.states[at], self.steps[at] == codes
+
+
+def slots(codes: np.ndarray, size: int) -> np.ndarray:
+    """Where a hash table, whose size is a power of two, begins to look for each code."""
+    with np.errstate(over="ignore"):
+        mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def hash_table(steps: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and their states by slot; a code whose slot is taken goes to the next free one."""
+    codes, states = np.array(list(steps), dtype=np.int64), np.array(list(steps.values()), dtype=np.int32)
+    size = 2 << len(codes).bit_length()
+    table, values, at, left = np.full(size, -1), np.zeros(size, dtype=np.int32), slots(codes, size), np.arange(len(codes))
+    while len(left):
+        free = left[table[at[left]] < 0]
+        place, first = np.unique(at[free], return_index=True)
+        table[place], values[place] = codes[free[first]], states[free[first]]
+        left = left[table[at[left]] != codes[left]]
+        at[left] = (at[left] + 1) % size
+    return table, values
+
 
 def load_vocabulary(model_file: str, sharpness: float = 0.3) -> Vocabulary:
     """Read a SentencePiece model.
@@ -82,14 +114,13 @@ def load_vocabulary(model_file: str, sharpness: float = 0.3) -> Vocabulary:
                 weight.append(0.0)
             state = steps[step]
         piece[state], weight[state] = i, float(log)
-    codes = np.array(sorted(steps), dtype=np.int64)
     encoded = [n.replace(SPACE_SIGN, " ").encode() for n in names]
     for value, i in enumerate(byte_ids):
         encoded[i] = bytes([value])
     for i in special:
         encoded[i] = b""
     return Vocabulary(
-        codes, np.array([steps[c] for c in codes.tolist()]), np.array(piece, dtype=np.int32), np.array(weight),
+        *hash_table(steps), np.array(piece, dtype=np.int32), np.array(weight),
         np.array(byte_ids, dtype=np.int32), float(logs.min()), encoded,
     )
 
@@ -131,10 +162,8 @@ class Lattices:
         at, state = start, np.zeros(len(chars), dtype=np.int64)
         single = np.zeros(len(chars), dtype=bool)
         while len(start):
-            step = state << CHAR_BITS | chars[at]
-            row = np.minimum(np.searchsorted(v.steps, step), len(v.steps) - 1)
-            hit = v.steps[row] == step
-            start, at, state = start[hit], at[hit] + 1, v.states[row[hit]]
+            state, hit = v.follow(state.astype(np.int64) << CHAR_BITS | chars[at])
+            start, at, state = start[hit], at[hit] + 1, state[hit]
             whole = v.piece[state] >= 0
             found.append((start[whole], at[whole], v.piece[state[whole]], v.weight[state[whole]]))
             if len(found) == 1:
