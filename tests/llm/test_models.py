@@ -86,6 +86,15 @@ def test_toxic_texts_from_few_labels(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in found)
 
 
+def test_rare_toxic_wording_is_learned(spark):
+    """An insult in 5 of 305 confirmed documents still counts; all words are made up."""
+    rows = made_up(1500)
+    rows += [(k, f"tiko bako Quarlop{k % 2 * 'er'} luti {k}", "xx", None, "clash", k, "clash") for k in range(1501, 1506)]
+    labels = [(r[0], int(r[0] % 5 == 0 or r[0] > 1500)) for r in rows]
+    classifier = learn(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert classifier.score("kolu quarlop baba") >= 0.7 > classifier.score("kolu baba")
+
+
 def test_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert learn(spark.createDataFrame(made_up(5), SCHEMA), none) == Classifier({}, 0.0)

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, functions as F
 from tidewire.llm.text import hash_share, text_or_empty
 
 PREFIXES = (4, 5, 6)
-# A feature must occur in this many confirmed documents, in this share of them,
-# and this many times as often in them as in unlabelled text.
-MIN_DOCS, MIN_SHARE, MIN_RATIO = 3, 0.02, 5.0
-MOST_FEATURES = 2000
+# A feature must occur in this many confirmed documents, whatever their share, so that
+# toxic wording of a rare language counts too, and this many times as often in them as in
+# unlabelled text.
+MIN_DOCS, MIN_RATIO = 3, 5.0
 STEPS, DECAY = 2000, 0.01  # the decay is shared among the confirmed documents
 
 
@@ -44,39 +44,70 @@ class Classifier:
         return 1 / (1 + np.exp(-self.bias - sum(weight(f, 0.0) for f in features(text))))
 
 
+@dataclass
+class Incidence:
+    """Sparse matrix of zeros and ones: the row and column of each one."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, vector[self.columns], self.shape[0])
+
+    @property
+    def T(self) -> Incidence:
+        return Incidence(self.columns, self.rows, self.shape[::-1])
+
+    @classmethod
+    def of(cls, found: list[list[int]], width: int) -> Incidence:
+        """A row for each list of columns."""
+        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        return cls(rows, np.array([k for f in found for k in f], dtype=int), (len(found), width))
+
+
 def features(text: str) -> set[str]:
     """Words without case and outer punctuation, and their beginnings marked by a dash."""
     words = {w.strip(string.punctuation) for w in set(text.lower().split())}
     return words.union(*[{w[:n] + "-" for w in words if len(w) > n} for n in PREFIXES])
 
 
-def train(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+def train(
+    toxic: np.ndarray | Incidence, unlabelled: np.ndarray | Incidence, prior: float
+) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier with the non-negative risk.
 
     The inputs have a row for each text and a column for each feature.
     """
-    x = [np.hstack([m, np.ones((len(m), 1), dtype=np.float32)]) for m in (toxic, unlabelled)]
-    w, last = np.zeros((2, x[0].shape[1]))
+    x = toxic, unlabelled
+    w, last = np.zeros((2, toxic.shape[1] + 1))  # the bias comes last
     # Plain gradient steps with momentum: features gain weight by how much they explain.
     rate = 1 / max(prior * _curvature(x[0]) + _curvature(x[1]), 1e-9)
     for step in range(STEPS):
         ahead = w + step / (step + 3) * (w - last)
-        p, u = [1 / (1 + np.exp(-np.clip(m @ ahead, -30, 30))) for m in x]
+        p, u = [1 / (1 + np.exp(-np.clip(m @ ahead[:-1] + ahead[-1], -30, 30))) for m in x]
         # Toxic text taken as toxic, and unlabelled text, less its toxic share, taken as clean.
-        as_toxic = x[0].T @ (p - 1) / len(p)
-        as_clean = x[1].T @ u / len(u) - prior * (x[0].T @ p) / len(p)
         risk = -np.log1p(-u).mean() + prior * np.log1p(-p).mean()
-        slope = prior * as_toxic + as_clean if risk >= 0 else -as_clean
+        by_text = (-prior / len(p) * np.ones(len(p)), u / len(u)) if risk >= 0 else (prior * p / len(p), -u / len(u))
+        slope = sum(_pull(m, e) for m, e in zip(x, by_text))
         slope[:-1] += DECAY / len(p) * ahead[:-1]
         w, last = ahead - rate * slope, w
     return w[:-1], float(w[-1])
 
 
-def _curvature(x: np.ndarray) -> float:
+def _pull(x: np.ndarray | Incidence, by_text: np.ndarray) -> np.ndarray:
+    """The slope of each weight and of the bias from those of the texts."""
+    return np.append(x.T @ by_text, by_text.sum())
+
+
+def _curvature(x: np.ndarray | Incidence) -> float:
     """Largest curvature of the logistic loss over the rows, by power iteration."""
-    v = np.ones(x.shape[1]) / np.sqrt(x.shape[1])
+    v = np.ones(x.shape[1] + 1) / np.sqrt(x.shape[1] + 1)
     for _ in range(20):
-        v = x.T @ (x @ v) / len(x)
+        v = _pull(x, x @ v[:-1] + v[-1]) / len(x)
         size = np.linalg.norm(v)
         v /= max(size, 1e-12)
     return size / 4
@@ -130,9 +161,8 @@ def learn(
         sample.mapInPandas(count, "feature string, toxic long, other long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * n_toxic)) & (ratio >= min(MIN_RATIO, 0.5 * judged[0] / judged[1])))
-        .orderBy(F.desc(F.col("toxic") * F.log(ratio)), "feature")
-        .limit(MOST_FEATURES)
+        .where((F.col("toxic") >= MIN_DOCS) & (ratio >= min(MIN_RATIO, 0.5 * judged[0] / judged[1])))
+        .orderBy("feature")
     )
     place = {r.feature: k for k, r in enumerate(chosen.collect())}
 
@@ -141,12 +171,8 @@ def learn(
         return pd.Series([[place[f] for f in features(t) if f in place] for t in texts], dtype=object)
 
     rows = sample.select("confirmed", "unlabelled", columns("text").alias("found")).collect()
-    matrix = np.zeros((len(rows), len(place)), dtype=np.float32)
-    for k, r in enumerate(rows):
-        matrix[k, r.found] = 1
-    weights, bias = train(
-        matrix[[r.confirmed for r in rows]], matrix[[r.unlabelled for r in rows]], judged[1] / judged[0]
-    )
+    toxic, other = [Incidence.of([r.found for r in rows if r[kind]], len(place)) for kind in ("confirmed", "unlabelled")]
+    weights, bias = train(toxic, other, judged[1] / judged[0])
     return Classifier({f: float(weights[k]) for f, k in place.items()}, bias)
 
 
