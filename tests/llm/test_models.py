@@ -41,6 +41,16 @@ def test_languages_of_unseen_texts(spark):
         assert r.lang_pred == (r.lang if r.doc_id is not None and r.doc_id >= 0 else "xx" if r.doc_id is None else "und")
 
 
+def test_languages_of_few_long_texts_are_learned(spark):
+    rng, rows = random.Random(4), []
+    for k, lang in enumerate(["xx", "yy"] * 2):
+        words = ["".join(rng.choices(SYLLABLES[lang], k=3)) for _ in range(40_000)]
+        rows.append((k, " ".join(words), lang, None, "clash", k, "clash"))
+    training, docs = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(made_up(40), SCHEMA)
+    for sample_bytes in (1, 20_000):
+        assert all(r.lang_pred == r.lang for r in predict_language(docs, training, sample_bytes).collect())
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     none, docs = spark.createDataFrame([], SCHEMA), spark.createDataFrame(made_up(3), SCHEMA)
     assert {r.lang_pred for r in predict_language(docs, none).collect()} == {"und"}

@@ -26,6 +26,7 @@ LETTER = re.compile(r"[^\W\d_]")
 # Evidence is scaled to that of this many bytes, so that long texts differ in score too.
 SCORED_BYTES = 32
 BYTES_AT_ONCE = 1 << 20
+PIECE = 4096  # characters of a text that are drawn together for training
 
 
 @dataclass
@@ -45,7 +46,11 @@ class Codes:
 
 
 def learn(docs: DataFrame, sample_bytes: int, id_col: str, text_col: str, lang_col: str) -> Codes:
-    """Count the models on about ``sample_bytes`` of whole texts of each language."""
+    """Count the models on about ``sample_bytes`` of each language.
+
+    Texts are drawn in pieces, so a few long ones give a sample as well as many
+    short ones do; the first piece by hash is always in it.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -57,10 +62,22 @@ def learn(docs: DataFrame, sample_bytes: int, id_col: str, text_col: str, lang_c
     known = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("held"))
-    sample = known.join(sizes, "lang").where(hash_share(F.col("id")) * F.col("held") < sample_bytes)
+    last = F.floor((F.length("text") - 1) / PIECE).cast("int")
+    known = known.where("text != ''").withColumn(
+        "shares", F.transform(F.sequence(F.lit(0), last), lambda k: hash_share(F.col("id"), k))
+    )
+    sizes = known.groupBy("lang").agg(
+        F.sum(F.octet_length("text")).alias("held"), F.min(F.array_min("shares")).alias("first")
+    )
+    # Only drawn pieces are cut out, before a row is made of each.
+    places = F.filter(
+        F.transform("shares", lambda share, k: F.when((share * F.col("held") < sample_bytes) | (share == F.col("first")), k)),
+        lambda k: k.isNotNull(),
+    )
+    pieces = F.transform(places, lambda k: F.substring("text", k * PIECE + 1, F.lit(PIECE)))
     counts = (
-        sample.select("lang", "text")
+        known.join(sizes, "lang")
+        .select("lang", F.explode(pieces).alias("text"))
         .mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
