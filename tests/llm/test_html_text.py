@@ -29,6 +29,14 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("long, short, n", [(1500, 150, 4), (3000, 300, 9)])
+@pytest.mark.parametrize("block", ["<section><p>{}</p></section>", "<div>{}</div>", "<div><div><p>{}</p></div></div>"])
+def test_blocks_of_uneven_length_all_stay(long, short, n, block):
+    texts = [("word " * (size // 5)).strip() for size in [short] * (n // 2) + [long] + [short] * (n - n // 2)]
+    links = "<div>" + "<a href=x>go</a> " * 9 + "</div>"
+    assert main_text(f"{links}<div>{''.join(map(block.format, texts))}</div>{links}") == " ".join(texts)
+
+
 def test_table_with_odd_rows(spark):
     pages = [(1, None, "clash"), (1, "", "clash"), (None, "<p>" + "word " * 50_000, "clash")] * 2
     found = extract_text(spark.createDataFrame(pages, "page_id long, html string, text string")).collect()

@@ -1,9 +1,9 @@
 """Main text of web pages by text-to-tag ratio.
 
 A streaming parser cuts a page into lines at block elements.  The ratio of text
-to tags of each line is smoothed with a Gaussian over its neighbours in
-the same region, and lines above a threshold drawn from the page itself mark the
-content regions; a region keeps all of its lines, short ones too.  Elements that
+to tags of each line is smoothed with a Gaussian over its neighbours, and
+lines above a threshold drawn from the page itself are content.  The smallest
+element around all content keeps all of its lines, short ones too.  Elements that
 name themselves as page furniture never count as content.
 """
 
@@ -41,6 +41,8 @@ SPACE = re.compile(r"\s+")
 NAME = re.compile(r"[a-z]+")
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 THRESHOLD = 0.5  # of the standard deviation of the smoothed ratios
+# Characters a tag that always make a line content: one long block raises the deviation above normal paragraphs.
+RUNNING_TEXT = 10
 
 
 @dataclass
@@ -70,7 +72,8 @@ class Lines(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, 0, False)]
-        self.pieces, self.tags, self.regions = [], 0, 0
+        self.pieces, self.tags = [], 0
+        self.parents = [0]  # the region around each region; a region's number is above its parent's
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -83,8 +86,8 @@ class Lines(HTMLParser):
         above = self.open[-1]
         region, in_article = above.region, above.in_article or tag in REGIONS
         if tag not in INLINE and not above.in_article and tag not in ("p", "ul", "ol", "li", "pre", "blockquote") and not re.fullmatch("h[1-6]", tag):
-            self.regions += 1
-            region = self.regions
+            self.parents.append(region)
+            region = len(self.parents) - 1
         self.open.append(Element(tag, above.furniture or is_furniture(tag, attrs, above.in_article), region, in_article))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -150,11 +153,24 @@ def main_text(html: str) -> str:
         lines = [line for line in lines if line.in_article]
     if not lines:
         return ""
-    ratios, regions = np.array([len(line.text) / max(1, line.tags) for line in lines]), np.array([line.region for line in lines])
-    for region in np.unique(regions):
-        ratios[regions == region] = smooth(ratios[regions == region])
-    content = set(regions[ratios >= THRESHOLD * ratios.std()])
-    return " ".join(line.text for line in lines if line.region in content)
+    ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
+    smoothed = smooth(ratios)
+    content = np.minimum(ratios, smoothed) >= min(THRESHOLD * smoothed.std(), RUNNING_TEXT)
+    kept = around({line.region for line, c in zip(lines, content) if c}, page.parents)
+    return " ".join(line.text for line in lines if line.region in kept)
+
+
+def around(regions: set[int], parents: list[int]) -> set[int]:
+    """The smallest region that holds all the given ones, with everything in it."""
+    # Regions are numbered as they open, so the first and the last one span the others.
+    first, last = min(regions), max(regions)
+    while first != last:
+        first, last = sorted((first, parents[last]))
+    inside = {first}
+    for region in range(first + 1, len(parents)):
+        if parents[region] in inside:
+            inside.add(region)
+    return inside
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
