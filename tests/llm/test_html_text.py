@@ -37,6 +37,35 @@ def test_blocks_of_uneven_length_all_stay(long, short, n, block):
     assert main_text(f"{links}<div>{''.join(map(block.format, texts))}</div>{links}") == " ".join(texts)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<div class='site has-sidebar'>{}</div>",
+        "<main class='no-sidebar'>{}</main>",
+        "<article class='post comments-open'>{}</article>",
+        "<form id=form1 action=page.aspx>{}</form>",
+        "<form role=form>{}</form>",
+        "<div class=widget><main>{}</main></div>",
+        "<div class=search><article>{}</article></div>",
+        "<div class='page-form'><div class='left-nav'>Home</div><div>{}</div></div>",
+    ],
+)
+def test_wrappers_of_the_page_are_not_furniture(wrapper):
+    inner = f"<div class=sidebar>Links</div><p>{LONG}</p><p>{LONG}</p><div class=comments>First!</div>"
+    assert main_text("<body>" + wrapper.format(inner) + "<footer>Us</footer>") == f"{LONG} {LONG}"
+
+
+def test_articles_each_in_a_wrapper_stay():
+    assert main_text(f"<div class=post-widget><article>{LONG}</article></div>" * 9) == " ".join([LONG] * 9)
+
+
+@pytest.mark.parametrize("comment", ["<p>{}</p>", "<article class=comment-body>{}</article>"])
+def test_comments_longer_than_the_text_stay_out(comment):
+    comments = f"<div id=comments class=comments-area>{comment.format(LONG) * 9}</div>"
+    for post in (f"<div class=post><p>{LONG}</p></div>", f"<article>{LONG}</article>"):
+        assert main_text(post + comments) == LONG
+
+
 def test_table_with_odd_rows(spark):
     pages = [(1, None, "clash"), (1, "", "clash"), (None, "<p>" + "word " * 50_000, "clash")] * 2
     found = extract_text(spark.createDataFrame(pages, "page_id long, html string, text string")).collect()
