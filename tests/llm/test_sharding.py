@@ -29,6 +29,13 @@ def test_shards_fit_and_split_only_when_too_large(spark):
             assert sum(v for k, v in held.items() if k.startswith(shard[:-1])) > limit
 
 
+def test_large_texts_in_one_entry_are_told_apart(spark):
+    rows = [(k, "x" * 600, None, None, "clash", k, "clash") for k in range(600)]
+    placed = assign_shards(spark.createDataFrame(rows, SCHEMA), 1000).collect()
+    assert len({r.shard for r in placed}) == len(placed) == 600
+    assert {r.shard_size for r in placed} == {600}
+
+
 def test_one_shard_holds_everything_small(spark):
     assert {r.shard for r in assign_shards(spark.createDataFrame(documents(), SCHEMA), 1 << 30).collect()} == {""}
 

@@ -12,10 +12,9 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Levels below an even split; a bucket this deep that is still too full holds
-# (nearly) equal hashes, which no further bit tells apart.
-SPARE_BITS = 6
+SPARE_BITS = 6  # levels below an even split
 MOST_BITS = 30
+HASH_BITS = 64
 
 
 def directory_bits(total: int, limit: int) -> int:
@@ -26,21 +25,23 @@ def directory_bits(total: int, limit: int) -> int:
 
 def slot(hashed: Column, bits: int) -> Column:
     """The directory entry of a 64-bit hash: its leading bits."""
-    return F.shiftrightunsigned(hashed, 64 - bits)
+    return F.shiftrightunsigned(hashed, HASH_BITS - bits)
 
 
-def directory(slots: DataFrame, bits: int, limit: int) -> DataFrame:
+def directory(slots: DataFrame, bits: int, limit: int, start: int = 0) -> DataFrame:
     """For every used entry of the directory, the bucket it points to.
 
     ``slots`` has the columns ``slot`` and ``held`` (units in that entry).
+    Buckets have at least ``start`` bits.  One above the limit has a single entry;
+    if that holds several hashes, a directory with more bits divides it.
     Returns ``slot``, ``bucket`` (its bits, written as text), ``depth`` and
     ``bucket_held``.
     """
-    levels = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits)))).withColumn(
+    levels = slots.withColumn("depth", F.explode(F.sequence(F.lit(start), F.lit(bits)))).withColumn(
         "_prefix", F.expr(f"shiftrightunsigned(slot, {bits} - depth)")
     )
-    held = levels.groupBy("depth", "_prefix").agg(F.sum("held").alias("bucket_held"))
-    fits = held.where((F.col("bucket_held") <= limit) | (F.col("depth") == bits))
+    held = levels.groupBy("depth", "_prefix").agg(F.sum("held").alias("bucket_held"), F.count("*").alias("_entries"))
+    fits = held.where((F.col("bucket_held") <= limit) | (F.col("_entries") == 1))
     leaf = (
         levels.select("slot", "depth", "_prefix")
         .join(fits, ["depth", "_prefix"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidewire.llm.extendible import directory, directory_bits, slot
+from tidewire.llm.extendible import HASH_BITS, directory, directory_bits, slot
 from tidewire.llm.text import text_or_empty
 
 
@@ -40,4 +40,16 @@ def assign_shards(
     ).select(
         F.col("slot").alias("_shard_slot"), F.col("bucket").alias("shard"), F.col("bucket_held").alias("shard_size")
     )
-    return rows.drop("shard", "shard_size").join(shards, "_shard_slot").drop("_shard_slot", "_shard_hash")
+    placed = rows.drop("shard", "shard_size").join(shards, "_shard_slot").drop("_shard_slot")
+    # Large texts can fill a single entry; the rest of the hash tells them apart.
+    full = placed.where(F.col("shard_size") > shard_bytes)
+    if full.isEmpty():
+        return placed.drop("_shard_hash")
+    split = directory(
+        full.groupBy(F.col("_shard_hash").alias("slot")).agg(F.sum("n_bytes").alias("held")), HASH_BITS, shard_bytes, bits
+    ).select(F.col("slot").alias("_shard_hash"), F.col("bucket").alias("_shard"), F.col("bucket_held").alias("_size"))
+    return (
+        placed.join(split, "_shard_hash", "left")
+        .withColumns({"shard": F.coalesce("_shard", "shard"), "shard_size": F.coalesce("_size", "shard_size")})
+        .drop("_shard_hash", "_shard", "_size")
+    )
