@@ -41,7 +41,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Distinct segmentations of every document into pieces."""
+    """Distinct segmentations of every document into pieces.
+
+    Sorting by ``order_file`` and ``order_row``, where the document stood in the
+    stored mix, gives the training order: Spark reads files in another one.
+    """
+    docs = docs.select(
+        "*", F.col("_metadata.file_name").alias("order_file"), F.col("_metadata.row_index").alias("order_row")
+    )
     return encode_samples(docs, load_vocabulary(piece_model())).drop("text")
 
 
