@@ -77,6 +77,7 @@ def test_nearest_bucket_halves_go_to_even(spark):
 def test_parse_event_time_spellings(spark):
     texts = [
         "2030-09-10T08:32:00.191000-05:00",
+        "2030-09-10T08:32:00+05",
         "2030-09-25T19:20:00Z",
         "2030-07-13T16:13:00.170Z",
         "2030-08-26T00:48:30.137000+00:00",
@@ -96,8 +97,8 @@ def test_parse_event_time_spellings(spark):
             t = t.replace(tzinfo=UTC)
         return int(t.timestamp()) * 1_000_000 + t.microsecond
 
-    assert got[:5] == [micros(t) for t in texts[:5]]
-    assert got[5:] == [None, None, None, None, None]
+    assert got[:6] == [micros(t) for t in texts[:6]]
+    assert got[6:] == [None, None, None, None, None]
 
 
 def test_event_time_does_not_depend_on_session_zone(spark):
@@ -152,4 +153,4 @@ def test_exact_mean_leaves_out_non_finite_values(spark):
     rows = [(1, 1.0), (1, float("inf")), (2, float("nan")), (3, 2.5), (3, None), (4, 1e300), (4, 3.0)]
     df = spark.createDataFrame(rows, "g int, x double")
     got = {r.g: r.m for r in df.groupBy("g").agg(exact_mean_rounded(F.col("x"), 2).alias("m")).collect()}
-    assert got == {1: 1.0, 2: None, 3: 2.5, 4: 3.0}
+    assert got == {1: 1.0, 2: None, 3: 2.5, 4: 5e299}

@@ -29,6 +29,7 @@ def test_quote_price_choice(spark):
         (503, "<html>"),
         (302, '{"mid_price": "1e-2"}'),
         (200, '{"mid_price": true}'),
+        (200, '{"mid_price": "1e999"}'),
     ]
     df = quotes(spark, cases)
     accepted = {r.response_id: r.yes_price for r in responses.normalize_quotes(df).collect()}
@@ -46,6 +47,7 @@ def test_quote_price_choice(spark):
         10: "no_response",
         11: "http_error",
         13: "malformed",
+        14: "malformed",
     }
 
 
@@ -93,3 +95,23 @@ def test_every_response_lands_once(spark, odd_dir):
     rejected = responses.reject_responses(q, f)
     assert responses.normalize_quotes(q).count() + rejected.filter("source = 'quotes'").count() == q.count()
     assert responses.normalize_forecasts(f).count() + rejected.filter("source = 'forecasts'").count() == f.count()
+
+
+def test_only_objects_count_as_forecast_entries(spark):
+    entry = {"time": "2030-06-01T00:00:00Z", "values": {"windSpeed": 7}}
+    entries = [
+        entry,
+        json.dumps(entry),
+        {**entry, "values": json.dumps(entry["values"])},
+        {"values": {}},
+        {"time": None, "values": {}},
+        {"time": 'a "quoted" time', "values": {"windSpeed": "NaN", "windGust": 1e308, "humidity": 7.5}},
+    ]
+    bodies = [json.dumps({"timelines": {"minutely": [e, 5]}}) for e in entries]
+    bodies += [json.dumps({"timelines": {"minutely": x}}) for x in ([], json.dumps([entry]), entry)]
+    bodies.append(bodies[0].replace("7", "1e999"))
+    rows = [(i, "2030-06-01T00:00:00Z", "l", 200, b) for i, b in enumerate(bodies)]
+    found = responses.normalize_forecasts(spark.createDataFrame(rows, FORECAST_RESPONSES)).collect()
+    assert {r.response_id: (r.windSpeed, r.windGust, r.humidity) for r in found} == {
+        0: (7.0, None, None), 4: (None, None, None), 5: (None, 1e308, None), 9: (None, None, None),
+    }

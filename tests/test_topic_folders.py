@@ -32,6 +32,9 @@ def test_streams_read_a_topic_stored_as_many_files(spark, small_dir, scratch):
         ('{"yes_price": 0.5}, {"yes_price": 0.6}', "bad"),
         ('{"yes_price": 0.5}{"yes_price": 0.6}', "bad"),
         ('[{"yes_price": 0.5}]', "bad"),
+        ('{"yes_price": 0.5}],[{"yes_price": 0.6}', "bad"),
+        ('{"yes_price": 0.5}}', "bad"),
+        ('{"yes_price": 0.5, "list": [1]}\r\n\t ', 0.5),
         ('{"yes_price": 0.5', "bad"),
         ("null", "bad"),
         ("", "bad"),
@@ -48,6 +51,12 @@ def test_means_keep_all_digits_and_equal_values(spark):
     assert tuple(row) == (0.1234, 0.1)
 
 
+def test_means_take_in_large_values_and_leave_out_infinite_ones(spark):
+    values = spark.createDataFrame([(1e12, 1.0), (1.0, float("inf")), (None, 2.0)], "x double, y double")
+    row = values.agg(exact_mean_rounded(F.col("x"), 2), exact_mean_rounded(F.col("y"), 2)).first()
+    assert tuple(row) == (500000000000.5, 1.5)
+
+
 @pytest.mark.parametrize(
     "name",
     ["gold_significant_moves", "mart_signal_accuracy", "silver_observations", "reject_responses", "publish_tick_messages"],

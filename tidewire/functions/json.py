@@ -25,18 +25,25 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+JSON_SPACE = " \t\n\r"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """Parse text as exactly one JSON object; null when it is anything else.
 
-    ``from_json`` reads the first object of a text and ignores what follows.
-    Read as the only element of an array, an object with trailing text or a
-    second object gives another number of elements or none.
+    ``from_json`` reads the first value of a text and ignores what follows.
+    Read as the only element of an array, an object followed by more text
+    gives another number of elements or none.  Text that closes that array
+    itself has a ``]``; it must also hold as the value of an object.
     """
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT)
-    return F.when((F.size(listed) == 1) & text.rlike(r"\}\s*$"), listed[0])
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)
+    ends = text.endswith("}") | F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
+    whole = ends & (~text.contains("]") | wrapped["v"].isNotNull())
+    # The lambda binds the parsed array, so that it is parsed once.
+    only = F.transform(F.array(listed), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+    return F.when(whole, only)
 
 
 def decode_payload(value: Column, schema: T.StructType) -> Column:
@@ -45,8 +52,14 @@ def decode_payload(value: Column, schema: T.StructType) -> Column:
 
 
 def decimal_text_to_double(text: Column) -> Column:
-    """A decimal number written as text to a double; anything else is null."""
-    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
+    """A decimal number written as text to a double; anything else, and a number
+    too large for a double, is null."""
+    return F.when(text.rlike(DECIMAL_TEXT), finite(F.trim(text).try_cast("double")))
+
+
+def finite(x: Column) -> Column:
+    """``x``, or null where it is NaN or infinite."""
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def object_keys(text: Column) -> Column:

@@ -71,9 +71,9 @@ def bounded_mean(x: Column) -> Column:
 def exact_mean_rounded(x: Column, places: int) -> Column:
     """Aggregate: mean of the non-null values of ``x``, computed exactly and
     rounded once, half away from zero, to ``places``.  Null when there are
-    no values.  Infinities, NaN and magnitudes of 1e12 or more have no exact
-    sum; they are left out of it (and of the count) rather than failing the
-    job.  The whole aggregate stays small enough for generated code.
+    no values.  Magnitudes of 1e12 or more are summed as doubles beside the
+    exact sum; infinities and NaN are left out rather than failing the job.
+    The whole aggregate stays small enough for generated code.
 
     Values are summed as integers of 10^-18 units in a 38-digit decimal, and
     the rounded quotient comes from an integral division, so the answer is
@@ -91,7 +91,11 @@ def exact_mean_rounded(x: Column, places: int) -> Column:
     denominator = two * n * unit
     q = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)")
     signed = F.when(total < 0, -q).otherwise(q)
-    return F.when(F.count(scaled) > 0, signed.cast("double") / F.lit(float(10**places)))
+    exact = F.when(F.count(scaled) > 0, signed.cast("double") / F.lit(float(10**places)))
+    large = F.when((F.abs(x) >= F.lit(EXACT_LIMIT)) & (F.abs(x) < F.lit(float("inf"))), x)
+    both = F.coalesce(total.cast("double") / F.lit(float(10**EXACT_SCALE)), F.lit(0.0)) + F.sum(large)
+    rounded = F.round(both / (F.count(scaled) + F.count(large)), places)
+    return F.when(F.count(large) > 0, rounded).otherwise(exact)
 
 
 def pearson(y: Column, x: Column) -> Column:

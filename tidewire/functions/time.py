@@ -10,10 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date and time: date, 'T' (or a space), hours and minutes, optional
-# seconds with an optional fraction, and an optional 'Z' or +hh:mm offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
-# A written zone: 'Z' or a numeric offset at the end of the text.
-ISO_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+# seconds with an optional fraction, and an optional 'Z', +hh:mm or +hh offset.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 DEFAULT_WINDOW_SECONDS = 1800
 
@@ -24,7 +22,8 @@ def parse_event_time(ts: Column) -> Column:
     Anything else (junk, a bare date, an impossible date, null) gives null,
     never an error, whatever the session's ANSI setting.
     """
-    zoned = F.when(ts.rlike(ISO_OFFSET), ts).otherwise(F.concat(ts, F.lit("Z")))
+    has_zone = ts.endswith("Z") | ts.contains("+") | F.substring(ts, 12, 40).contains("-")
+    zoned = F.when(has_zone, ts).otherwise(F.concat(ts, F.lit("Z")))
     return F.when(ts.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 

@@ -39,9 +39,13 @@ def with_payload(topic: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _flatten(df: DataFrame, schema: T.StructType, seq: F.Column, *keep: str) -> DataFrame:
+    """The payload's fields and the event time, which is fenced like the payload."""
     fields = [F.col(f"{PAYLOAD}.{f.name}").alias(f.name) for f in schema.fields]
-    return df.select(*keep, seq.cast("long").alias("seq"), *fields).withColumn(
-        "event_time", parse_event_time(F.col("ts"))
+    return df.select(
+        *keep,
+        seq.cast("long").alias("seq"),
+        *fields,
+        F.explode(F.array(parse_event_time(F.col(f"{PAYLOAD}.ts")))).alias("event_time"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.functions.json import decimal_text_to_double, object_keys, parse_object
+from tidewire.functions.json import STRICT, decimal_text_to_double, finite, object_keys, parse_object
 from tidewire.schemas import MEASURES, OBSERVATION_PAYLOAD, TICK_PAYLOAD
 
 # Price keys of a quote body: the first present key wins, even with a null value.
@@ -26,8 +26,12 @@ _FORECAST_BODY = T.StructType(
         )
     ]
 )
-_ENTRY = T.StructType([T.StructField("time", T.StringType()), T.StructField("values", T.StringType())])
-_VALUES = T.StructType([T.StructField(name, dtype) for name, dtype in MEASURES])
+_ENTRY = T.StructType(
+    [
+        T.StructField("time", T.StringType()),
+        T.StructField("values", T.StructType([T.StructField(name, dtype) for name, dtype in MEASURES])),
+    ]
+)
 
 
 def _status_ok(status: Column) -> Column:
@@ -74,6 +78,25 @@ def normalize_quotes(responses: DataFrame) -> DataFrame:
     )
 
 
+def forecast_entries(body: Column) -> Column:
+    """The minutely entries of a forecast body as JSON texts, null for entries
+    that aren't objects; null when the body has no such list.
+
+    Read as a text, a JSON string and an object can look alike.  A string that
+    looks like an object with keys needs a backslash for each quote, so only
+    bodies with one are parsed again for the types of their entries.
+    """
+    entries = parse_object(body, _FORECAST_BODY)["timelines"]["minutely"]
+    typed = F.try_variant_get(F.try_parse_json(body), "$.timelines.minutely", "array<variant>")
+    objects = F.zip_with(entries, typed, lambda e, t: F.when(F.schema_of_variant(t).startswith("OBJECT"), e))
+    return F.when(body.contains("\\"), objects).otherwise(entries)
+
+
+def forecast_entry(text: Column) -> Column:
+    """One minutely entry as (time, values); values is null unless it is an object."""
+    return F.from_json(text, _ENTRY, STRICT)
+
+
 def assess_forecasts(responses: DataFrame) -> DataFrame:
     """Forecast responses with the first minutely entry decoded and ``accepted``.
 
@@ -81,33 +104,28 @@ def assess_forecasts(responses: DataFrame) -> DataFrame:
     first minutely entry; a body that is not a JSON object has no timeline,
     so it fails the entry checks by itself.
     """
-    body = parse_object(F.col("body"), _FORECAST_BODY)
-    first_text = F.try_element_at(body["timelines"]["minutely"], F.lit(1))
-    with_first = _fenced(responses, first_text, "_first")
-    first = F.col("_first")
-    entry_keys = object_keys(first)
-    entry = F.from_json(first, _ENTRY)
-    usable = (
-        F.array_contains(entry_keys, "time")
-        & F.array_contains(entry_keys, "values")
-        & object_keys(entry["values"]).isNotNull()
-    )
-    return (
-        with_first.withColumn("_entry", entry)
-        .withColumn("_measures", F.from_json(F.col("_entry.values"), _VALUES))
-        .withColumn("accepted", _status_ok(F.col("status")) & F.coalesce(usable, F.lit(False)))
-        .drop("_first")
-    )
+    with_first = _fenced(responses, F.try_element_at(forecast_entries(F.col("body")), F.lit(1)), "_first")
+    with_entry = _fenced(with_first, forecast_entry(F.col("_first")), "_entry")
+    usable = F.array_contains(object_keys(F.col("_first")), "time") & F.col("_entry.values").isNotNull()
+    return with_entry.withColumn(
+        "accepted", _status_ok(F.col("status")) & F.coalesce(usable, F.lit(False))
+    ).drop("_first")
+
+
+def _measure(name: str, dtype: T.DataType) -> Column:
+    value = F.col(f"_entry.values.{name}")
+    return (finite(value) if isinstance(dtype, T.DoubleType) else value).alias(name)
 
 
 def normalize_forecasts(responses: DataFrame) -> DataFrame:
-    """Accepted forecast responses as observation records."""
+    """Accepted forecast responses as observation records.  A number too large
+    for a double is null, as a message could not carry it."""
     return assess_forecasts(responses).filter("accepted").select(
         "response_id",
         "ts",
         "location_id",
         F.col("_entry.time").alias("forecast_time"),
-        *[F.col(f"_measures.{name}").alias(name) for name, _ in MEASURES],
+        *[_measure(name, dtype) for name, dtype in MEASURES],
     )
 
 

@@ -40,7 +40,7 @@ def _event_time(ts: str) -> str:
     t = ts
     return (
         f"CASE WHEN regexp_matches({t}, "
-        r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$') "
+        r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$') "
         f"THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches({t}, "
         r"'(Z|[+-]\d{2}:?\d{2})$') "
         f"THEN {t} ELSE {t} || 'Z' END AS TIMESTAMPTZ)) END"
