@@ -10,6 +10,7 @@ from tidewire.llm.exact_dedup import mark_duplicates
 from tidewire.llm.html_text import extract_text
 from tidewire.llm.language import predict_language
 from tidewire.llm.line_dedup import drop_shared_lines
+from tidewire.llm.merkle import build_manifest, folded, proof_digest, prove, row_digest, stored_rows
 from tidewire.llm.mixing import mix_sources
 from tidewire.llm.nearest import top_k
 from tidewire.llm.pieces import encode_samples, load_vocabulary
@@ -98,6 +99,23 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     return samples.select("doc_id", "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_prob", "log_inclusion")
 
 
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document against the root of all, checked on documents of
+    which one in seven was tampered with: its character count grew by one."""
+    docs = read(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    changed = row_digest(*fields[:3], F.col("n_chars") + 1, F.col("text"))
+    leaf = row_digest(*fields)
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, changed).otherwise(leaf).alias("found_leaf"))
+    manifest = build_manifest(leaves, "lang", "doc_id")
+    proved = prove(manifest, stored_rows(spark, manifest)).withColumn("folded_root", folded(F.col("found_leaf"), F.col("proof")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
