@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidewire.llm.alignment import align_tokens, load_tokenizers
 from tidewire.llm.exact_dedup import mark_duplicates
 from tidewire.llm.html_text import extract_text
 from tidewire.llm.language import predict_language
@@ -116,6 +117,17 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, byte_bpe_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    tokenizers = load_tokenizers(byte_bpe_file or byte_bpe(), piece_file or piece_model())
+    return align_tokens(read(spark, data_dir, "documents"), tokenizers)
+
+
+def byte_bpe() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
