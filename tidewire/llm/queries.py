@@ -15,6 +15,7 @@ from tidewire.llm.merkle import build_manifest, folded, proof_digest, prove, row
 from tidewire.llm.mixing import mix_sources
 from tidewire.llm.nearest import top_k
 from tidewire.llm.pieces import encode_samples, load_vocabulary
+from tidewire.llm.secrets import LEARNED, find_secrets, learn as learn_secrets
 from tidewire.llm.sharding import assign_shards
 from tidewire.llm.simhash import near_duplicates
 from tidewire.llm.text import held_out, read
@@ -117,6 +118,19 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many each rule finds, and where all of them are."""
+    docs = read(spark, data_dir, "documents")
+    found = find_secrets(docs.select("doc_id", "text"), learn_secrets(docs)).select("doc_id", "findings")
+    places = lambda some: F.array_join(F.transform(some, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    by_rule = F.filter("findings", lambda x: x["kind"] != LEARNED)
+    of_kind = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(of_kind, ("assign", "access", "hex")),
+        F.sha2(places(by_rule), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"),
+    )
+
+
 def aligned_tokens(spark: SparkSession, data_dir: str, byte_bpe_file: str | None = None, piece_file: str | None = None) -> DataFrame:
     """How the tokens of two public tokenizers correspond in every document."""
     tokenizers = load_tokenizers(byte_bpe_file or byte_bpe(), piece_file or piece_model())
