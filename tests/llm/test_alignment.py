@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from corpora import SCHEMA, documents
+from tokenizers import Tokenizer
 
 from tidewire.llm import alignment
 from tidewire.llm.alignment import PairCounts, align_tokens, load_tokenizers
@@ -21,11 +22,18 @@ def tokenizers():
     return load_tokenizers(byte_bpe(), piece_model())
 
 
-def links_by_hand(t, text: str | None) -> tuple[list, list, list, str] | None:
+@pytest.fixture(scope="module")
+def encode_a():
+    tokenizer = Tokenizer.from_file(byte_bpe())
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def links_by_hand(t, encode_a, text: str | None) -> tuple[list, list, list, str] | None:
     """Tokens of the whole text, a pair for every overlap found byte by byte, and the groups."""
     if not text:
         return None
-    a, b, spelled = t.a.encode(" " + text, add_special_tokens=False).ids, t.b.encode(text), (" " + text).encode()
+    a, b, spelled = encode_a(" " + text), t.b.encode(text), (" " + text).encode()
     if b"".join(t.bytes_b[i] for i in b) != spelled:
         return None
     of_a = [k for k, i in enumerate(a) for _ in range(t.size_a[i])]
@@ -41,11 +49,11 @@ def links_by_hand(t, text: str | None) -> tuple[list, list, list, str] | None:
 
 
 @pytest.mark.parametrize("part_chars, most_pairs", [(1 << 21, 1 << 23), (50, 40)])
-def test_figures_equal_a_comparison_byte_by_byte(spark, monkeypatch, tokenizers, part_chars, most_pairs):
+def test_figures_equal_a_comparison_byte_by_byte(spark, monkeypatch, tokenizers, encode_a, part_chars, most_pairs):
     monkeypatch.setattr(alignment, "PART_CHARS", part_chars)
     short = [r for r in documents(60) if len(r[1] or "") < 5000]
     rows = short + [(1000 + k, t, None, None, "", 0, "") for k, t in enumerate(ODD)] + [short[0]] * 2 + [(None, "no id", *[None] * 5)]
-    found = {r[1]: links_by_hand(tokenizers, r[1]) for r in rows}
+    found = {r[1]: links_by_hand(tokenizers, encode_a, r[1]) for r in rows}
     numbers = Counter(x for r in rows if found[r[1]] for x in found[r[1]][2])
     most = Counter()
     for (_, b), n in numbers.items():
@@ -71,5 +79,10 @@ def test_perfect_hash_has_a_place_for_each_pair_and_knows_strangers():
     assert sorted(places[::2]) == list(range(len(pairs[::2]))) and there[::2].all() and not there[1::2].any()
 
 
+@pytest.mark.parametrize("word", [" " * 1_000_000 + "x", " " + "ab1" * 20_000, " x" + "\n\t " * 5000])
+def test_very_long_words_have_the_same_tokens(tokenizers, encode_a, word):
+    assert tokenizers.encode([word])[0] == [encode_a(word)]
+
+
 def test_empty_table(spark, tokenizers):
     assert align_tokens(spark.createDataFrame([], SCHEMA), tokenizers).collect() == []

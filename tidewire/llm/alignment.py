@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,13 +25,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
 
 from tidewire.llm.text import text_or_empty
 from tidewire.session import new_run_dir
 
+# What A merges within, as the byte-level BPE of this kind of file defines it.
+A_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer's own search overflows its stack on very long white space.
+LONG_WORD = 10_000
 WORD_END = re.compile(r"(?<=\S)(?= )")
 # Texts are aligned in parts of about this many characters, which bounds the memory of a task.
 PART_CHARS = 1 << 21
@@ -46,46 +50,59 @@ SUMS = ["n_best", "count_sum"]
 
 @dataclass
 class Tokenizers:
-    """Both tokenizers as the contents of their files, and the bytes of their tokens."""
+    """Both tokenizers: A's tokens as bytes with their ids, which are also their
+    ranks, and the contents of B's model file."""
 
-    byte_bpe: str
+    ranks: dict[bytes, int]
     pieces: bytes
 
     def __post_init__(self) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        self.a = Tokenizer.from_str(self.byte_bpe)
-        self.a.encode_special_tokens = True
+        self.a = tiktoken.Encoding("a", pat_str=A_WORDS, mergeable_ranks=self.ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
-        vocabulary = self.a.get_vocab()
-        self.size_a = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, i in vocabulary.items():
-            self.size_a[i] = len(token)  # a character stands for a byte
+        self.size_a = np.zeros(max(self.ranks.values()) + 1, dtype=np.int64)
+        for token, i in self.ranks.items():
+            self.size_a[i] = len(token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
             bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)
         ]
         self.size_b = np.array([len(x) for x in self.bytes_b])
         self.space = self.b.piece_to_id("▁")
+        # The ids as texts: those within a group, then those that end A's or B's part of it.
+        self.texts_a, self.texts_b = (
+            np.array([f"{i}{end}" for end in (",", last) for i in range(n)], dtype=object)
+            for last, n in (("|", len(self.size_a)), (";", len(names)))
+        )
 
     def __reduce__(self):
-        return Tokenizers, (self.byte_bpe, self.pieces)
+        return Tokenizers, (self.ranks, self.pieces)
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The tokens of words that begin with a space; none where they don't spell the word."""
-        a = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
+        """The tokens of words that begin with a space; none where B's don't spell the word."""
+        a = [self.a.encode_ordinary(w) if len(w) < LONG_WORD else self._encode_long(w) for w in words]
         # B puts a space before each text but the empty one.
         b = [ids or [self.space] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        for k, word in enumerate(words):
-            spelled = word.encode()
-            if b"".join([self.bytes_b[i] for i in b[k]]) != spelled or self.size_a[a[k]].sum() != len(spelled):
-                a[k], b[k] = [], []
+        if b"".join([self.bytes_b[i] for ids in b for i in ids]) != "".join(words).encode():
+            for k, word in enumerate(words):
+                if b"".join([self.bytes_b[i] for i in b[k]]) != word.encode():
+                    a[k], b[k] = [], []
         return a, b
 
+    def _encode_long(self, word: str) -> list[int]:
+        return [i for part in regex.findall(A_WORDS, word) for i in self.a._encode_single_piece(part.encode())]
+
 
 def load_tokenizers(byte_bpe_file: str, piece_file: str) -> Tokenizers:
-    """Read a byte-level BPE tokenizer (JSON) and a SentencePiece model."""
+    """Read a byte-level BPE tokenizer (JSON, its merges in the order of its ids) and a SentencePiece model."""
     with open(byte_bpe_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
-        return Tokenizers(json.dumps(json.load(a)), b.read())
+        content, pieces = json.load(a), b.read()
+    # Bytes that are no printable Latin-1 character are written as the characters from 256 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [x for x in range(256) if x not in plain]
+    byte_of = {chr(x): x for x in plain} | {chr(256 + k): x for k, x in enumerate(rest)}
+    special = {x["content"] for x in content["added_tokens"]}
+    vocabulary = content["model"]["vocab"].items()
+    return Tokenizers({bytes([byte_of[c] for c in token]): i for token, i in vocabulary if token not in special}, pieces)
 
 
 def sums_between(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -106,23 +123,18 @@ class Alignment:
         self.sizes = np.array([len(c) for c in cut], dtype=np.int64)
         self.places, words = pd.factorize(np.array([w for c in cut for w in c], dtype=object))
         a, b = tokenizers.encode(words.tolist())
-        self.n_a, self.n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        flat_a, flat_b = (np.array([i for ids in x for i in ids], dtype=np.int64) for x in (a, b))
-        ends_a, ends_b = np.cumsum(tokenizers.size_a[flat_a]), np.cumsum(tokenizers.size_b[flat_b])
-        cuts = np.union1d(ends_a, ends_b)  # between two cuts, one token of A overlaps one of B
-        self.pairs = flat_a[np.searchsorted(ends_a, cuts)] << 32 | flat_b[np.searchsorted(ends_b, cuts)]
+        self.tokenizers, self.n_a, self.n_b = tokenizers, np.array([len(x) for x in a]), np.array([len(x) for x in b])
+        self.a, self.b = (np.fromiter((i for ids in x for i in ids), dtype=np.int64) for x in (a, b))
+        ends_a, ends_b = np.cumsum(tokenizers.size_a[self.a]), np.cumsum(tokenizers.size_b[self.b])
+        cut_a, cut_b = np.zeros((2, 1 + int(ends_a[-1]) if len(ends_a) else 1), dtype=bool)
+        cut_a[ends_a], cut_b[ends_b] = True, True
+        cuts = np.flatnonzero(cut_a | cut_b)  # between two cuts, one token of A overlaps one of B
+        self.pairs = self.a[np.searchsorted(ends_a, cuts)] << 32 | self.b[np.searchsorted(ends_b, cuts)]
         word_ends = np.append(0, ends_a)[np.cumsum(self.n_a)]
         self.links = np.diff(np.searchsorted(cuts, word_ends, side="right"), prepend=0)
-        both = np.intersect1d(ends_a, ends_b)
+        both = np.flatnonzero(cut_a & cut_b)
         self.n_groups = np.diff(np.searchsorted(both, word_ends, side="right"), prepend=0)
-        to_a, to_b = np.searchsorted(ends_a, both) + 1, np.searchsorted(ends_b, both) + 1
-        names_a, names_b = list(map(str, flat_a.tolist())), list(map(str, flat_b.tolist()))
-        groups, i, k = [], 0, 0
-        for next_i, next_k in zip(to_a.tolist(), to_b.tolist()):
-            groups.append(",".join(names_a[i:next_i]) + "|" + ",".join(names_b[k:next_k]))
-            i, k = next_i, next_k
-        ends = np.cumsum(self.n_groups).tolist()
-        self.spelled = [";".join(groups[i:k]) for i, k in zip([0, *ends], ends)]
+        self.group_a, self.group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
         self.whole = sums_between(self.n_a[self.places] == 0, self.sizes) == 0
 
     def per_text(self, of_words: np.ndarray) -> np.ndarray:
@@ -137,10 +149,15 @@ class Alignment:
         return pairs[numbers > 0], numbers[numbers > 0]
 
     def groups(self) -> Iterator[str]:
-        """The groups of each text."""
+        """The groups of each text, a semicolon after each."""
+        t, last_a, last_b = self.tokenizers, np.diff(self.group_a, append=-1) != 0, np.diff(self.group_b, append=-1) != 0
+        ids = [t.texts_a[self.a + last_a * len(t.size_a)], t.texts_b[self.b + last_b * len(t.size_b)]]
+        order = np.argsort(np.concatenate([2 * self.group_a, 2 * self.group_b + 1]), kind="stable")
+        ids, ends = np.concatenate(ids)[order].tolist(), np.cumsum(self.n_a + self.n_b).tolist()
+        spelled = ["".join(ids[i:k]) for i, k in zip([0, *ends], ends)]
         end = 0
         for size in self.sizes.tolist():
-            yield ";".join([self.spelled[p] for p in self.places[end : end + size].tolist()])
+            yield "".join([spelled[p] for p in self.places[end : end + size].tolist()])
             end += size
 
 
@@ -284,14 +301,16 @@ def look_up(docs: DataFrame, tokenizers: Tokenizers, table: PairCounts, id_col:
             figures, digests = np.zeros((len(STATS + SUMS), len(texts)), dtype=np.int64), [""] * len(texts)
             for rows, parts in in_parts(texts):
                 whole, sums, hashes = np.ones(len(rows), dtype=bool), 0, [hashlib.sha256() for _ in rows]
-                for n, part in enumerate(parts):
+                between = ""
+                for part in parts:
                     a = Alignment(tokenizers, part)
                     places, there = table.find(a.pairs)
                     found = [np.where(there, x[places] if len(x) else 0, 0) for x in (table.best, table.numbers)]
                     of_words = [a.n_a, a.n_b, a.n_groups, a.links, *(sums_between(x, a.links) for x in found)]
                     sums, whole = sums + np.stack([a.per_text(x) for x in of_words]), whole & a.whole
                     for digest, groups in zip(hashes, a.groups()):
-                        digest.update((";" * (n > 0) + groups).encode())
+                        digest.update((between + groups[:-1]).encode())
+                    between = ";"
                 figures[:, rows] = sums * whole
                 for row, good, digest in zip(rows, whole, hashes):
                     digests[row] = digest.hexdigest() if good else ""
