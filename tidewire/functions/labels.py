@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.numeric import round_half_even_exact
 
+GALE_WIND = 17.0
 # Wind-severity classes, checked from the top: the class applies from its
 # lower bound (inclusive) upward.  Anything below 7, or a null speed, is CALM.
 WIND_SEVERITY_THRESHOLDS: list[tuple[float, str]] = [
     (33.0, "HURRICANE"),
-    (17.0, "GALE"),
+    (GALE_WIND, "GALE"),
     (7.0, "MODERATE"),
 ]
 WIND_SEVERITY_DEFAULT = "CALM"

@@ -13,7 +13,7 @@ The result equals the plain ``lag`` exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -24,18 +24,20 @@ def previous_in_order(
     df: DataFrame,
     key: str,
     time_col: str,
-    tiebreak: str,
+    tiebreak: str | list[Column],
     value: str,
     out: str,
     block_seconds: int = BLOCK_SECONDS,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the row just before, per ``key``, in
     (``time_col``, ``tiebreak`` nulls last) order; null for a key's first row.
+    ``tiebreak`` may also be a list of sort orders.
 
     ``time_col`` must not be null.  Rows move once; only the summary (at most one
     row per key and block) moves again.
     """
-    order = [F.col(time_col).asc(), F.col(tiebreak).asc_nulls_last()]
+    ties = [F.col(tiebreak).asc_nulls_last()] if isinstance(tiebreak, str) else tiebreak
+    order = [F.col(time_col).asc(), *ties]
     blocked = df.withColumn(BLOCK, F.floor(F.unix_seconds(time_col) / block_seconds))
 
     in_block = Window.partitionBy(key, BLOCK).orderBy(*order)

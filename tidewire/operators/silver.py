@@ -40,10 +40,12 @@ def apply_change_columns(with_prev: DataFrame) -> DataFrame:
 
 def price_changes(bronze_ticks: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Silver price changes: every valid tick but its market's first, compared
-    with the tick just before it in (event_time, seq) order."""
+    with the tick just before it in (event_time, seq) order.  Archived ticks have no
+    seq; they follow live ones of the same instant, by price."""
     ticks = valid_ticks(bronze_ticks).select("seq", "event_time", "market_id", "yes_price")
+    ties = [F.col("seq").asc_nulls_last(), F.col("yes_price").asc()]
     with_prev = previous_in_order(
-        ticks, "market_id", "event_time", "seq", "yes_price", "prev_price", block_seconds
+        ticks, "market_id", "event_time", ties, "yes_price", "prev_price", block_seconds
     )
     return apply_change_columns(with_prev.filter(F.col("prev_price").isNotNull()))
 

@@ -291,13 +291,13 @@ def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of silver price changes that SQL models read."""
-    return publish_view(queries.staged_ticks(spark, data_dir), STAGED_TICKS_VIEW)
+    """The view that SQL models read, over the stored silver price changes."""
+    return publish_view(silver.stage_ticks(silver_price_changes(spark, data_dir)), STAGED_TICKS_VIEW)
 
 
 def staged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of silver observations that SQL models read."""
-    return publish_view(queries.staged_observations(spark, data_dir), STAGED_OBSERVATIONS_VIEW)
+    """The view that SQL models read, over the stored silver observations."""
+    return publish_view(silver.stage_observations(silver_observations(spark, data_dir)), STAGED_OBSERVATIONS_VIEW)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

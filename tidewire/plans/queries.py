@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators import decode, gold, quality, responses, silver, sketches, stats, timing
+from tidewire.operators import decode, gold, quality, responses, revisions, silver, sketches, stats, storms, timing
 from tidewire.plans import layers
 
 # ---------------------------------------------------------------- bronze
@@ -102,6 +102,11 @@ def normalize_forecast_responses(spark: SparkSession, data_dir: str) -> DataFram
     return responses.normalize_forecasts(layers.forecast_responses(spark, data_dir))
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each new forecast changed what the one before it said for the same minute."""
+    return revisions.forecast_revisions(layers.forecast_responses(spark, data_dir))
+
+
 def reject_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that neither normalizer accepts, with a reason."""
     return responses.reject_responses(
@@ -240,6 +245,18 @@ def move_to_forecast_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def severity_change_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from severity changes to each market's next significant move, and the reverse."""
+    return timing.severity_change_lead_time(
+        layers.significant_moves(spark, data_dir, sort=False), layers.silver_observations(spark, data_dir)
+    )
+
+
+def storm_onset_price_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price of every market in the windows around each location's storm onsets."""
+    return storms.storm_onset_price_path(layers.tick_windows(spark, data_dir), layers.observation_windows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- statistics
 
 

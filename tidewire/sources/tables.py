@@ -60,6 +60,35 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by
     return _write(df, path, "overwrite", fmt, partition_by)
 
 
+def new_version(spark: SparkSession, root: str) -> int:
+    """Number of the next version of the tables under ``root``."""
+    current = current_version(spark, root)
+    return 1 if current is None else current + 1
+
+
+def switch_version(spark: SparkSession, root: str, version: int) -> None:
+    """Make ``version`` the one that readers of ``root`` use.
+
+    The switch appends one row to a log, so readers find either the old version or
+    the new one, and a version that was only written in part is never current.
+    """
+    append_table(spark.createDataFrame([(version,)], "version long").coalesce(1), f"{root}/versions")
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The version that was switched to last, or None if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/versions")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema("version long").parquet(f"{root}/versions").agg(F.max("version")).first()[0]
+
+
+def version_path(root: str, version: int, name: str) -> str:
+    """Where a version of a table is stored.  Each attempt replaces what an
+    interrupted one left there, since no reader uses it yet."""
+    return f"{root}/version={version}/{name}"
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` so SQL users can query it."""
     df.createOrReplaceTempView(name)
