@@ -61,6 +61,12 @@ def test_frequencies_of_first_and_second_sample(vocabulary):
     assert np.mean([sum(math.exp(p - q) for _, p, q in x) for x in drawn]) == pytest.approx(1, abs=0.02)
 
 
+def test_pieces_of_several_spaces_are_used(vocabulary):
+    spaces = {i for i, x in enumerate(vocabulary.encoded) if len(x) > 1 and not x.strip(b" ")}
+    ids = {i for found in all_segmentations(vocabulary, "    x") for i in found}
+    assert spaces & ids and sum(all_segmentations(vocabulary, "    x").values()) == pytest.approx(1)
+
+
 def test_samples_depend_on_the_key_alone(vocabulary):
     texts, keys = ["one two three", "four", "five six"], np.array([5, 6, 7], dtype=np.uint64)
     together = sample_texts(vocabulary, texts, keys, 2)

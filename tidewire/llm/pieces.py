@@ -8,29 +8,30 @@ descending order of the perturbed value.  The mass behind every lattice node is
 exact, so it bounds everything that goes through the node, and the search opens
 only what it emits.  The noise depends on the row's key alone.
 
-Pieces never reach across a space or a line break, so the lattice of a text is a
-chain of small lattices, one for each word, and those of repeated words are
-built once for many texts.
+Pieces never reach from a word across the spaces or the line break behind it, so
+the lattice of a text is a chain of small lattices, one for each word with the
+spaces before it, and those of repeated words are built once for many texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from tidewire.llm.text import text_or_empty
 
 SPACE_SIGN = "▁"
-WORD = re.compile("[ \n][^ \n]*")
+WORD = re.compile("(?: +|\n)[^ \n]*")
 CHAR_BITS = 21
 # Texts are searched in parts of about this size, which bounds the memory of a Python worker.
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 18
 
 
 @dataclass
@@ -99,7 +100,7 @@ def load_vocabulary(model_file: str, sharpness: float = 0.3) -> Vocabulary:
         raise ValueError(f"{model_file} has no byte pieces")
     special = [i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)]
     usable = sorted(set(ids) - set(special) - set(byte_ids))
-    usable = [i for i in usable if SPACE_SIGN not in names[i][1:] and "\n" not in names[i]]
+    usable = [i for i in usable if SPACE_SIGN not in names[i].lstrip(SPACE_SIGN) and "\n" not in names[i]]
     logs = -np.log(2 - scores[usable]) if (scores == np.round(scores)).all() else scores[usable]
     logs = sharpness * (logs - np.logaddexp.reduce(logs))
 
@@ -356,9 +357,6 @@ def _spelled(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     return np.concatenate(parts).astype(np.int32)
 
 
-SAMPLES = "array<struct<piece_ids: array<int>, log_prob: double, log_inclusion: double>>"
-
-
 def encode_samples(
     docs: DataFrame, vocabulary: Vocabulary, k: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -366,38 +364,56 @@ def encode_samples(
 
     Adds ``sample`` (from 1, in the order drawn), ``piece_ids``, ``log_prob`` and
     ``log_inclusion`` (log probability that a draw of this size contains the
-    segmentation, given the others); columns of these names are replaced.  A
-    null or empty text has one segmentation without pieces.  Rows that repeat an
-    id and text get the same segmentations.  An empty table gives an empty
-    table.
+    segmentation, given the others); columns of these names are replaced.  The text
+    itself is left out, since its pieces spell it.  A null or empty text has one
+    segmentation without pieces.  Rows that repeat an id and text get the same
+    segmentations.  An empty table gives an empty table.
+
+    Results leave the Python worker part by part, each of about ``CHARS_AT_ONCE``
+    characters; a longer text is a part of its own.
     """
-    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        texts, keys, found, start = texts.to_pylist(), keys.to_numpy().view(np.uint64), [], 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= CHARS_AT_ONCE):
-                size, end = size + len(texts[end]), end + 1
-            found += sample_texts(vocabulary, texts[start:end], keys[start:end], k)
-            start = end
-        flat = [x for samples in found for x in samples]
-        ids = pa.ListArray.from_arrays(
-            np.cumsum([0, *[len(x[0]) for x in flat]]).astype(np.int32),
-            np.concatenate([np.empty(0, dtype=np.int32), *[x[0] for x in flat]]),
-        )
-        rows = pa.StructArray.from_arrays(
-            [ids, pa.array([x[1] for x in flat], pa.float64()), pa.array([x[2] for x in flat], pa.float64())],
-            ["piece_ids", "log_prob", "log_inclusion"],
-        )
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), rows)
-
-    samples = F.arrow_udf(sample, SAMPLES)(text_or_empty(text_col), F.xxhash64(F.col(id_col), F.lit(k)))
-    added = "sample", "piece_ids", "log_prob", "log_inclusion"
-    return (
-        docs.drop(*added)
-        .select("*", F.posexplode(samples).alias("_place", "_sample"))
-        .select("*", (F.col("_place") + 1).alias("sample"), "_sample.*")
-        .drop("_place", "_sample")
+    rows = docs.drop("sample", "piece_ids", "log_prob", "log_inclusion")
+    carried = [c for c in rows.columns if c != text_col]
+
+    def parts(texts: list[str]) -> Iterator[tuple[int, int]]:
+        start = size = 0
+        for end, text in enumerate(texts):
+            if end > start and size + len(text) > CHARS_AT_ONCE:
+                yield start, end
+                start, size = end, 0
+            size += len(text)
+        if start < len(texts):
+            yield start, len(texts)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keys = batch["_text"].to_pylist(), batch["_key"].to_numpy().view(np.uint64)
+            for start, end in parts(texts):
+                found = sample_texts(vocabulary, texts[start:end], keys[start:end], k)
+                flat = [x for samples in found for x in samples]
+                ids = pa.ListArray.from_arrays(
+                    np.cumsum([0, *[len(x[0]) for x in flat]]).astype(np.int32),
+                    np.concatenate([np.empty(0, dtype=np.int32), *[x[0] for x in flat]]),
+                )
+                of_row = pa.array(np.repeat(np.arange(start, end), [len(x) for x in found]))
+                number = pa.array([n for samples in found for n in range(1, len(samples) + 1)], pa.int32())
+                scores = [pa.array([x[i] for x in flat], pa.float64()) for i in (1, 2)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].take(of_row) for c in carried), number, ids, *scores],
+                    [*carried, "sample", "piece_ids", "log_prob", "log_inclusion"],
+                )
+
+    schema = T.StructType(
+        [rows.schema[c] for c in carried]
+        + [
+            T.StructField("sample", T.IntegerType()),
+            T.StructField("piece_ids", T.ArrayType(T.IntegerType())),
+            T.StructField("log_prob", T.DoubleType()),
+            T.StructField("log_inclusion", T.DoubleType()),
+        ]
     )
+    key = F.xxhash64(F.col(id_col), F.lit(k)).alias("_key")
+    return rows.select(*carried, text_or_empty(text_col).alias("_text"), key).mapInArrow(sample, schema)
 
 
 def decode_pieces(samples: DataFrame, vocabulary: Vocabulary, to: str = "decoded", ids_col: str = "piece_ids") -> DataFrame:

@@ -97,7 +97,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Two distinct segmentations of every document into the pieces of a public model."""
     vocabulary = load_vocabulary(model_file or piece_model())
-    samples = encode_samples(read(spark, data_dir, "documents"), vocabulary)
+    samples = encode_samples(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     return samples.select("doc_id", "sample", "piece_ids", F.size("piece_ids").alias("n_pieces"), "log_prob", "log_inclusion")
 
 
