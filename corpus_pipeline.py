@@ -49,7 +49,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = docs.select(
         "*", F.col("_metadata.file_name").alias("order_file"), F.col("_metadata.row_index").alias("order_row")
     )
-    return encode_samples(docs, load_vocabulary(piece_model())).drop("text")
+    return encode_samples(docs, load_vocabulary(piece_model()))
 
 
 STAGES = [
