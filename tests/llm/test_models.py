@@ -28,7 +28,7 @@ def made_up(n: int, seed: int = 3) -> list[tuple]:
     return rows
 
 
-ODD = [(-1, None, "xx", None, "", 0, ""), (-2, "", None, None, "", 0, ""), (-3, " 12 %&\n", None, None, "", 0, ""), (None, "ba ko", None, None, "", 0, "")]
+ODD = [(-1, None, "xx", None, "", 0, ""), (-2, "", None, None, "", 0, ""), (-3, " 12 %&½²Ⅷ①\n", None, None, "", 0, ""), (None, "ba ko", None, None, "", 0, "")]
 
 
 def test_languages_of_unseen_texts(spark):

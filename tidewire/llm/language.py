@@ -10,7 +10,6 @@ a bounded sample only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from tidewire.llm.text import hash_share, text_or_empty
 
 ORDER = 3
 START = b"\n" * ORDER  # context of a text's first bytes
-LETTER = re.compile(r"[^\W\d_]")
 # Evidence is scaled to that of this many bytes, so that long texts differ in score too.
 SCORED_BYTES = 32
 BYTES_AT_ONCE = 1 << 20
@@ -159,7 +157,7 @@ def predict_language(
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = [("und", 0.0)] * len(texts)
-        usable = [k for k, t in enumerate(texts) if codes.languages and LETTER.search(t)]
+        usable = [k for k, t in enumerate(texts) if codes.languages and any(map(str.isalpha, t))]
         for part in _parts(texts.iloc[usable]):
             bits = code_lengths(part, codes)
             sizes = np.array([[len(t.encode())] for t in part])
