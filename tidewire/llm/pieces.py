@@ -31,7 +31,7 @@ SPACE_SIGN = "▁"
 WORD = re.compile("(?: +|\n)[^ \n]*")
 CHAR_BITS = 21
 # Texts are searched in parts of about this size, which bounds the memory of a Python worker.
-CHARS_AT_ONCE = 1 << 18
+CHARS_AT_ONCE = 1 << 19
 
 
 @dataclass
