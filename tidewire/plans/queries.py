@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewire.operators import decode, gold, quality, responses, revisions, silver, sketches, stats, storms, timing
+from tidewire.operators import decode, gold, move_report as reports, price_history, quality, responses, revisions, silver, sketches, stats, storms, timing
 from tidewire.plans import layers
 
 # ---------------------------------------------------------------- bronze
@@ -219,6 +219,21 @@ def daily_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_price_volatility(layers.silver_ticks(spark, data_dir))
 
 
+def move_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significant moves by market, UTC day and direction, with all subtotals."""
+    return reports.move_report(layers.significant_moves(spark, data_dir, sort=False))
+
+
+def move_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change against what is usual for its market in the day before."""
+    return price_history.move_surprise(layers.silver_ticks(spark, data_dir))
+
+
+def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per market and half hour, weighted by how long each price stood."""
+    return price_history.time_weighted_prices(layers.silver_ticks(spark, data_dir))
+
+
 def moves_with_window_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every significant move with each location's weather in its window."""
     return gold.moves_with_window_weather(

@@ -271,6 +271,40 @@ SELECT market_id, CAST(event_time AS DATE) AS day, count(*) AS changes,
        min(yes_price) AS min_price, max(yes_price) AS max_price
 FROM silver_ticks GROUP BY ALL"""
 
+MOVE_REPORT_SQL = _with(*_TICKS, MOVES_CTE) + """
+SELECT market_id, day, price_direction, count(*) AS moves, count(DISTINCT m) AS markets, count(DISTINCT d) AS days,
+       quantile_disc(abs_change_pct, 0.5) AS median_change_pct, max(abs_change_pct) AS max_change_pct
+FROM (SELECT *, market_id AS m, CAST(event_time AS DATE) AS day, CAST(event_time AS DATE) AS d FROM moves)
+GROUP BY CUBE (market_id, day, price_direction) HAVING count(*) > 0"""
+
+MOVE_SURPRISE_SQL = _with(*_TICKS) + """
+SELECT seq, market_id, event_time, price_change, changes_before, usual_change,
+       CASE WHEN usual_change > 0 THEN abs(price_change) / usual_change END AS surprise
+FROM (
+  SELECT *, count(*) OVER day_before AS changes_before, avg(abs(price_change)) OVER day_before AS usual_change
+  FROM (SELECT *, epoch_us(event_time) AS us FROM silver_ticks)
+  WINDOW day_before AS (PARTITION BY market_id ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)
+)"""
+
+TIME_WEIGHTED_PRICES_SQL = _with(*_TICKS) + """,
+instants AS (
+  SELECT market_id, epoch_us(event_time) AS since, arg_max(yes_price, seq) AS price, count(*) AS n
+  FROM silver_ticks GROUP BY ALL
+),
+standing AS (
+  SELECT *, since // 1800000000 AS first_window,
+         least(since + 86400000000,
+               coalesce(lead(since) OVER (PARTITION BY market_id ORDER BY since), (since // 1800000000 + 1) * 1800000000)) AS until
+  FROM instants
+),
+parts AS (
+  SELECT *, least(until, (w + 1) * 1800000000) - greatest(since, w * 1800000000) AS us
+  FROM (SELECT *, unnest(range(first_window, (until - 1) // 1800000000 + 1)) AS w FROM standing)
+)
+SELECT w * 1800 AS window_ts, market_id, sum(price * us) / sum(us) AS avg_price, sum(us) / 1e6 AS standing_seconds,
+       sum(CASE WHEN w = first_window THEN n ELSE 0 END) AS tick_count
+FROM parts GROUP BY ALL"""
+
 WIND_SEVERITY_DAILY_COUNTS_SQL = _with(*_OBS) + """
 SELECT location_id, CAST(event_time AS DATE) AS day, wind_severity, count(*) AS observations,
        max(windSpeed) AS max_wind
@@ -458,6 +492,9 @@ REFERENCE_SQL: dict[str, str] = {
     "mart_lead_lag": MART_LEAD_LAG_SQL,
     "mart_signal_accuracy": MART_SIGNAL_ACCURACY_SQL,
     "daily_move_summary": DAILY_MOVE_SUMMARY_SQL,
+    "move_report": MOVE_REPORT_SQL,
+    "move_surprise": MOVE_SURPRISE_SQL,
+    "time_weighted_prices": TIME_WEIGHTED_PRICES_SQL,
     "wind_severity_daily_counts": WIND_SEVERITY_DAILY_COUNTS_SQL,
     "daily_price_volatility": DAILY_PRICE_VOLATILITY_SQL,
     "price_pressure_pairs": PRICE_PRESSURE_PAIRS_SQL,

@@ -125,6 +125,18 @@ def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_sink(spark, _silver_ticks(spark, data_dir, run), SILVER_TICKS)
 
 
+def stored_price_changes(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze ticks and the price changes that the stream derives from them, both stored under ``run``."""
+    bronze, silver = _ingest(spark, data_dir, "price", run), f"{run}/silver_ticks"
+    ticks = jobs.bronze_tick_stream(spark, bronze)
+    run_to_completion(
+        jobs.start_price_changes(
+            spark, ticks, silver, jobs.checkpoint_path(run, "silver_ticks"), trigger=DRAIN, partitions=cores(spark)
+        )
+    )
+    return _read_sink(spark, bronze, BRONZE_TICKS), _read_sink(spark, silver, SILVER_TICKS)
+
+
 def stream_enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver observations kept by the stateless enrichment stream over both
     bronze observation folders (live ingest and backfill)."""
