@@ -11,14 +11,15 @@ import xxhash
 from corpora import SCHEMA, documents
 
 from tidewire.llm.components import connected_components
-from tidewire.llm.exact_dedup import mark_duplicates
+from tidewire.llm.exact_dedup import build_index, mark_duplicates
 from tidewire.llm.line_dedup import drop_shared_lines
 from tidewire.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 
 SPACE = "[\x20\x09-\x0d]"
 
 
-def test_exact_duplicates(spark):
+@pytest.mark.parametrize("bucket_entries", [7, 100_000])
+def test_exact_duplicates(spark, bucket_entries):
     rows = documents(300)
     groups = defaultdict(list)
     for r in rows:
@@ -28,11 +29,19 @@ def test_exact_duplicates(spark):
         for text, ids in groups.items()
         for d in ids
     }
-    found = mark_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = mark_duplicates(spark.createDataFrame(rows, SCHEMA), bucket_entries=bucket_entries).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found} == wanted
 
 
+def test_overfull_buckets_split(spark, tmp_path):
+    index = build_index(spark.createDataFrame(documents(300), SCHEMA), str(tmp_path / "index"), bucket_entries=7)
+    sizes = {r.bucket: r["count"] for r in index.entries.groupBy("bucket").count().collect()}
+    assert len(sizes) > 10 and max(sizes.values()) <= 7
+    assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
+    assert {r.bucket for r in index.slots.collect()} == set(sizes)
+
+
 def test_shared_lines(spark):
     rows = documents(300)
     texts = {r[0]: r[1] or "" for r in rows}
