@@ -20,21 +20,21 @@ def valid_ticks(bronze_ticks: DataFrame) -> DataFrame:
     )
 
 
-def apply_change_columns(with_prev: DataFrame) -> DataFrame:
+def apply_change_columns(with_prev: DataFrame, *keep: str) -> DataFrame:
     """From ``yes_price`` and ``prev_price``, derive the change columns.
 
     ``price_change`` is the double difference rounded (exact binary value,
     ties to even) to 4 places; ``price_change_pct`` divides the unrounded
     difference by the previous price, times 100, rounded likewise to 2
     places, null when the previous price is 0; the direction follows the sign
-    of the rounded change.
+    of the rounded change.  ``keep`` names further columns to carry along.
     """
     price, previous = F.col("yes_price"), F.col("prev_price")
     return (
         with_prev.withColumn("price_change", price_change(price, previous))
         .withColumn("price_change_pct", price_change_pct(price, previous))
         .withColumn("price_direction", price_direction(F.col("price_change")))
-        .select(*SILVER_TICK_COLUMNS)
+        .select(*SILVER_TICK_COLUMNS, *keep)
     )
 
 

@@ -26,7 +26,7 @@ from tidewire.schemas import (
 from tidewire.session import new_run_dir
 from tidewire.sources.tables import append_table
 from tidewire.sources.topics import read_topic_stream
-from tidewire.streaming import jobs
+from tidewire.streaming import bursts, jobs
 from tidewire.streaming.sinks import read_latest
 
 DRAIN = {"availableNow": True}
@@ -252,3 +252,12 @@ def stream_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs._append(joined, out, jobs.checkpoint_path(run, "j"), DRAIN, "window_join", cores(spark))
     )
     return _read_sink(spark, out, joined.schema)
+
+
+def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of price changes per market, those still open at the end included."""
+    run = new_run_dir(spark, "trading_bursts")
+    topic = read_topic_stream(spark, table_path(data_dir, "price_messages"))
+    query = bursts.start_trading_bursts(topic, f"{run}/bursts", jobs.checkpoint_path(run, "bursts"), DRAIN, cores(spark))
+    run_to_completion(query)
+    return bursts.read_bursts(spark, f"{run}/bursts")
