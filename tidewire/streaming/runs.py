@@ -26,7 +26,7 @@ from tidewire.schemas import (
 from tidewire.session import new_run_dir
 from tidewire.sources.tables import append_table
 from tidewire.sources.topics import read_topic_stream
-from tidewire.streaming import bursts, jobs
+from tidewire.streaming import bursts, gales, jobs
 from tidewire.streaming.sinks import read_latest
 
 DRAIN = {"availableNow": True}
@@ -261,3 +261,12 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = bursts.start_trading_bursts(topic, f"{run}/bursts", jobs.checkpoint_path(run, "bursts"), DRAIN, cores(spark))
     run_to_completion(query)
     return bursts.read_bursts(spark, f"{run}/bursts")
+
+
+def stream_moves_before_gales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significant moves with the gales that began in the six hours after them, or none."""
+    run = new_run_dir(spark, "moves_before_gales")
+    topics = [read_topic_stream(spark, table_path(data_dir, name)) for name in ("price_messages", "weather_messages")]
+    checkpoint = jobs.checkpoint_path(run, "gales")
+    run_to_completion(gales.start_moves_before_gales(*topics, f"{run}/gales", checkpoint, DRAIN, cores(spark)))
+    return gales.read_matches(spark, f"{run}/gales")
