@@ -3,22 +3,23 @@
     python -m tidewire QUERY DATA_DIR [--out PATH] [--show N] [--master URL]
 
 QUERY is a batch query (tidewire.plans.queries), a stream run
-(tidewire.streaming.runs), a rebuild or replay (tidewire.plans.rebuild) or a
-writing job run (tidewire.plans.jobs, ``<name>_query``).  With --out the result is written as Parquet; otherwise
-the first --show rows are printed.
+(tidewire.streaming.runs), a rebuild or replay (tidewire.plans.rebuild), a
+correction (tidewire.plans.corrections) or a writing job run (tidewire.plans.jobs,
+``<name>_query``).  With --out the result is written as Parquet; otherwise the first
+--show rows are printed.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from tidewire.plans import jobs, queries, rebuild
+from tidewire.plans import corrections, jobs, queries, rebuild
 from tidewire.session import build_session
 from tidewire.streaming import runs
 
 
 def resolve(name: str):
-    for module, attr in ((queries, name), (runs, name), (rebuild, name), (jobs, f"{name}_query")):
+    for module, attr in ((queries, name), (runs, name), (rebuild, name), (corrections, name), (jobs, f"{name}_query")):
         fn = getattr(module, attr, None)
         if callable(fn):
             return fn
