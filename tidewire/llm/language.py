@@ -73,8 +73,9 @@ def learn(docs: DataFrame, sample_bytes: int, id_col: str, text_col: str, lang_c
         lambda k: k.isNotNull(),
     )
     pieces = F.transform(places, lambda k: F.substring("text", k * PIECE + 1, F.lit(PIECE)))
+    # One row for each language, as in the counts collected below; the texts stay where they are.
     counts = (
-        known.join(sizes, "lang")
+        known.join(F.broadcast(sizes), "lang")
         .select("lang", F.explode(pieces).alias("text"))
         .mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
