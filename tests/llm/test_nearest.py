@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tidewire.llm import nearest
@@ -36,6 +37,20 @@ def test_equals_brute_force(spark, monkeypatch, blocks):
     assert sorted(map(tuple, found)) == sorted(wanted)
 
 
+def test_pivots_rule_candidates_out():
+    rng = np.random.default_rng(5)
+    centers = rng.integers(-500, 500, (40, 8))
+    found = centers[rng.integers(0, 40, 5000)] + rng.integers(-9, 10, (5000, 8))
+    pivots = found[:64].astype(float)
+    reach = np.stack([nearest._distances(v, pivots) for v in found])
+    query = found[100]
+    gaps, true = nearest._gaps(reach, nearest._distances(query, pivots)), np.sqrt(((found - query) ** 2).sum(axis=1))
+    assert (gaps <= true).all()
+    squares = (found.astype(float) ** 2).sum(axis=1)
+    bound, scores = (squares + squares[100] - gaps**2) / 2, found @ query
+    assert (bound >= np.sort(scores)[-10]).mean() < 0.5
+
+
 def test_few_candidates_and_empty_table(spark):
     few = spark.createDataFrame([(0, [1], ""), (1, [5], ""), (2, [7], "")], SCHEMA)
     assert sorted(map(tuple, top_k(few, "vec_id = 0").collect())) == [(0, 1, 2, 7), (0, 2, 1, 5)]

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-PIVOTS = 16
+PIVOTS = 256
 # Queries and candidates meet in blocks of about this size, each pair of blocks in one task.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 16_384
 FIRST_LOOK = 256
@@ -38,10 +38,11 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10, id_col: str = "vec_id"
     pivots = {}
     for row in clean.orderBy(F.xxhash64("id"), "id").select("length", "vector").limit(PIVOTS).collect():
         pivots.setdefault(row.length, []).append(row.vector)
+    pivots = {length: np.array(chosen, dtype=float) for length, chosen in pivots.items()}
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def to_pivots(column: pd.Series) -> pd.Series:
-        return pd.Series([_distances(v, pivots.get(len(v), [])) for v in column], dtype=object)
+        return pd.Series([_distances(v, pivots.get(len(v))) for v in column], dtype=object)
 
     table = clean.withColumn("reach", to_pivots("vector")).checkpoint()
     n, asked = table.agg(F.count(F.lit(1)), F.count_if("asked")).first()
@@ -69,8 +70,19 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10, id_col: str = "vec_id"
     )
 
 
-def _distances(vector: np.ndarray, pivots: list) -> list[float]:
-    return [float(math.dist(vector, p)) for p in pivots]
+def _distances(vector: np.ndarray, pivots: np.ndarray | None) -> np.ndarray:
+    if pivots is None:
+        return np.empty(0, dtype=np.float32)
+    return np.sqrt(((pivots - vector) ** 2).sum(axis=1)).astype(np.float32)
+
+
+def _gaps(reach: np.ndarray, near: np.ndarray) -> np.ndarray | float:
+    """Lower bounds on the distances to the vectors of ``reach``, less than rounding to
+    single precision can add."""
+    if not len(near):
+        return 0.0
+    gap = np.abs(reach - near).max(axis=1).astype(float)
+    return np.maximum(gap - 1e-6 * (reach.max(axis=1) + float(near.max())), 0.0)
 
 
 def _search(asking: pd.DataFrame, found: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -82,8 +94,7 @@ def _search(asking: pd.DataFrame, found: pd.DataFrame, k: int) -> pd.DataFrame:
         squares = (vectors.astype(float) ** 2).sum(axis=1)
         for query, vector, near in zip(asking["id"], asking["vector"], asking["reach"]):
             own = np.asarray(vector, dtype=np.int64)
-            gap = np.abs(reach - near).max(axis=1) if len(near) else 0.0
-            bound = (squares + float((own.astype(float) ** 2).sum()) - gap**2) / 2
+            bound = (squares + float((own.astype(float) ** 2).sum()) - _gaps(reach, near) ** 2) / 2
             bound += 1e-9 * np.abs(bound) + 1e-9 * squares + 1  # more than rounding can take away
             for row, score in _in_bound_order(own, vectors, bound, ids != query, k):
                 result.append((query, ids[row], score))
