@@ -58,3 +58,9 @@ def test_lagged_correlation_moves_no_windows(spark):
     found = stats.lagged_cross_correlation(price_windows(spark), weather_windows(spark), max_lag=2)
     assert rows_moved(found) < MARKETS * WINDOWS
     assert {(r.lag, r.n_pairs) for r in found.collect()} == {(lag, WINDOWS - abs(lag)) for lag in range(-2, 3)}
+
+
+def test_strongest_lag_moves_no_windows(spark):
+    found = stats.lead_lag_peak(stats.lagged_cross_correlation(price_windows(spark), weather_windows(spark), max_lag=2))
+    assert rows_moved(found) < MARKETS * WINDOWS
+    assert found.count() == MARKETS * LOCATIONS
