@@ -64,3 +64,9 @@ def test_strongest_lag_moves_no_windows(spark):
     found = stats.lead_lag_peak(stats.lagged_cross_correlation(price_windows(spark), weather_windows(spark), max_lag=2))
     assert rows_moved(found) < MARKETS * WINDOWS
     assert found.count() == MARKETS * LOCATIONS
+
+
+def test_correlation_moves_no_windows(spark):
+    found = stats.correlation(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
+    assert rows_moved(found) < MARKETS * WINDOWS
+    assert [r.n_pairs for r in found.collect()] == [WINDOWS] * MARKETS * LOCATIONS
