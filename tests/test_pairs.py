@@ -70,3 +70,9 @@ def test_correlation_moves_no_windows(spark):
     found = stats.correlation(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
     assert rows_moved(found) < MARKETS * WINDOWS
     assert [r.n_pairs for r in found.collect()] == [WINDOWS] * MARKETS * LOCATIONS
+
+
+def test_fit_moves_no_windows(spark):
+    found = stats.linear_fit(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
+    assert rows_moved(found) < MARKETS * WINDOWS
+    assert found.where("slope IS NOT NULL").count() == MARKETS * LOCATIONS
