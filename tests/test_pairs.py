@@ -76,3 +76,9 @@ def test_fit_moves_no_windows(spark):
     found = stats.linear_fit(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
     assert rows_moved(found) < MARKETS * WINDOWS
     assert found.where("slope IS NOT NULL").count() == MARKETS * LOCATIONS
+
+
+def test_trend_line_moves_no_windows(spark):
+    found = stats.trend_line(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
+    assert rows_moved(found) < MARKETS * WINDOWS
+    assert found.count() == 100 * MARKETS * LOCATIONS
