@@ -82,3 +82,9 @@ def test_trend_line_moves_no_windows(spark):
     found = stats.trend_line(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
     assert rows_moved(found) < MARKETS * WINDOWS
     assert found.count() == 100 * MARKETS * LOCATIONS
+
+
+def test_headline_correlation_is_of_whole_series(spark):
+    found = stats.headline_metrics(price_windows(spark), weather_windows(spark))
+    assert found.where("r IS NOT NULL").count() == MARKETS * LOCATIONS
+    assert "_market_part" in plan_of(found)
