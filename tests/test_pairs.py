@@ -88,3 +88,9 @@ def test_headline_correlation_is_of_whole_series(spark):
     found = stats.headline_metrics(price_windows(spark), weather_windows(spark))
     assert found.where("r IS NOT NULL").count() == MARKETS * LOCATIONS
     assert "_market_part" in plan_of(found)
+
+
+def test_metric_text_is_of_whole_series(spark):
+    found = stats.dashboard_metric_text(stats.headline_metrics(price_windows(spark), weather_windows(spark)))
+    assert found.where("r_text IS NOT NULL").count() == MARKETS * LOCATIONS
+    assert "_market_part" in plan_of(found)
