@@ -94,3 +94,9 @@ def test_metric_text_is_of_whole_series(spark):
     found = stats.dashboard_metric_text(stats.headline_metrics(price_windows(spark), weather_windows(spark)))
     assert found.where("r_text IS NOT NULL").count() == MARKETS * LOCATIONS
     assert "_market_part" in plan_of(found)
+
+
+def test_prices_by_severity_move_no_windows(spark):
+    found = gold.severity_window_prices(price_windows(spark), weather_windows(spark))
+    assert rows_moved(found) < MARKETS * WINDOWS
+    assert found.agg(F.sum("windows")).first()[0] == MARKETS * LOCATIONS * WINDOWS
