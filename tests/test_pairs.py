@@ -100,3 +100,26 @@ def test_prices_by_severity_move_no_windows(spark):
     found = gold.severity_window_prices(price_windows(spark), weather_windows(spark))
     assert rows_moved(found) < MARKETS * WINDOWS
     assert found.agg(F.sum("windows")).first()[0] == MARKETS * LOCATIONS * WINDOWS
+
+
+def silver_rows(spark):
+    """Price changes and observations, one for every window."""
+    time = F.timestamp_seconds("window_ts").alias("event_time")
+    ticks = price_windows(spark).select(time, "market_id", F.col("avg_yes_price").alias("yes_price"), F.lit(1.0).alias("price_change_pct"))
+    wind, pressure = F.col("avg_wind_speed"), F.col("avg_pressure")
+    return ticks, weather_windows(spark).select(
+        time, "location_id", wind.alias("windSpeed"), pressure.alias("pressureSeaLevel"), wind.alias("humidity"),
+        wind.alias("precipitationProbability"), wind.alias("wind_speed"), pressure.alias("pressure_sea_level"),
+        wind.alias("precip_probability"),
+    )
+
+
+def in_order(df) -> bool:
+    rows = [(r.window_ts, r.location_id) for r in df.collect()]
+    return len(rows) == MARKETS * LOCATIONS * WINDOWS and rows == sorted(rows)
+
+
+def test_signals_are_sorted_before_they_are_paired(spark):
+    signals = gold.market_weather_signals(*silver_rows(spark))
+    assert in_order(signals) and in_order(jobs._stored(spark, signals, "signals", in_order=True))
+    assert rows_moved(signals) < MARKETS * LOCATIONS * WINDOWS / 2
