@@ -123,3 +123,9 @@ def test_signals_are_sorted_before_they_are_paired(spark):
     signals = gold.market_weather_signals(*silver_rows(spark))
     assert in_order(signals) and in_order(jobs._stored(spark, signals, "signals", in_order=True))
     assert rows_moved(signals) < MARKETS * LOCATIONS * WINDOWS / 2
+
+
+def test_mart_is_sorted_before_it_is_paired(spark):
+    mart = gold.lead_lag_mart(*silver_rows(spark))
+    assert in_order(mart) and in_order(jobs._stored(spark, mart, "mart", in_order=True))
+    assert rows_moved(mart) < MARKETS * LOCATIONS * WINDOWS / 2
