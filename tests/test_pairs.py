@@ -129,3 +129,17 @@ def test_mart_is_sorted_before_it_is_paired(spark):
     mart = gold.lead_lag_mart(*silver_rows(spark))
     assert in_order(mart) and in_order(jobs._stored(spark, mart, "mart", in_order=True))
     assert rows_moved(mart) < MARKETS * LOCATIONS * WINDOWS / 2
+
+
+def test_rebuild_writes_pairs_without_moving_them(spark, small_dir, scratch, monkeypatch):
+    plans = {}
+
+    def written(rows, path):
+        plans[path.rsplit("/", 1)[-1]] = plan_of(rows)
+        return overwrite_table(rows, path)
+
+    monkeypatch.setattr(rebuild, "overwrite_table", written)
+    rebuild.rebuild_with_history(spark, small_dir, scratch)
+    for name in ("gold_market_weather_signals", "mart_lead_lag"):
+        assert "rangepartitioning(window_ts" in plans[name] and "rangepartitioning(window_ts#" in plans[name].split("Generate")[-1]
+        assert "Exchange" not in plans[name].split("Generate")[0]
