@@ -143,3 +143,10 @@ def test_rebuild_writes_pairs_without_moving_them(spark, small_dir, scratch, mon
     for name in ("gold_market_weather_signals", "mart_lead_lag"):
         assert "rangepartitioning(window_ts" in plans[name] and "rangepartitioning(window_ts#" in plans[name].split("Generate")[-1]
         assert "Exchange" not in plans[name].split("Generate")[0]
+
+
+def test_storm_paths_move_no_pairs(spark):
+    found = storms.storm_onset_price_path(price_windows(spark), weather_windows(spark))
+    onsets = storms.storm_onsets(weather_windows(spark)).count()
+    assert found.where("offset = 0").agg(F.sum("onsets")).first()[0] == MARKETS * onsets
+    assert rows_moved(found) < MARKETS * WINDOWS
