@@ -150,3 +150,15 @@ def test_storm_paths_move_no_pairs(spark):
     onsets = storms.storm_onsets(weather_windows(spark)).count()
     assert found.where("offset = 0").agg(F.sum("onsets")).first()[0] == MARKETS * onsets
     assert rows_moved(found) < MARKETS * WINDOWS
+
+
+def test_lead_times_move_no_gaps(spark):
+    times = price_windows(spark).select("market_id", F.timestamp_seconds("window_ts").alias("event_time"))
+    severity = F.when(F.col("avg_wind_speed") > 15, "GALE").otherwise("CALM")
+    observations = weather_windows(spark).select(
+        "location_id", F.timestamp_seconds("window_ts").alias("event_time"), F.lit(None).cast("long").alias("seq"),
+        F.col("avg_wind_speed").alias("windSpeed"), severity.alias("wind_severity"),
+    )
+    found = timing.severity_change_lead_time(times, observations)
+    assert found.where("direction = 'market_first'").agg(F.sum("starts")).first()[0] == MARKETS * LOCATIONS * WINDOWS
+    assert rows_moved(found) < MARKETS * LOCATIONS * WINDOWS / 2
