@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import decode
 from tidewire.schemas import SILVER_TICKS, TOPIC_LOG
-from tidewire.streaming import jobs
+from tidewire.streaming import jobs, price_state
 from tidewire.streaming.runs import run_to_completion
 
 UTC = dt.timezone.utc
@@ -110,6 +110,24 @@ def test_single_tick_market_survives_restart(spark, scratch):
     assert [(r.seq, r.prev_price, r.price_direction) for r in rows] == [(2, 0.4, "UP")]
 
 
+def test_busy_market_leaves_in_chunks(monkeypatch):
+    class State:
+        exists, get = True, (0.5, 0)
+
+        def update(self, value):
+            self.get = value
+
+    monkeypatch.setattr(price_state, "CHUNK_ROWS", 4)
+    seqs, state = [9, 2, 7, 4, 1, 8, 3, 6, 5, 10], State()
+    ticks = pd.DataFrame({"seq": seqs, "event_time": pd.Timestamp("2030-06-01"), "market_id": "m"})
+    ticks = ticks.assign(yes_price=ticks["seq"] / 100, _seed_price=None)
+    chunks = list(price_state._carry_previous_price(("m",), iter([ticks[:5], ticks[5:]]), state))
+    assert [len(c) for c in chunks] == [4, 4, 2] and state.get == (0.1, 10)
+    found = pd.concat(chunks)
+    assert list(found["seq"]) == list(range(1, 11)) and set(found["market_id"]) == {"m"}
+    assert list(found["prev_price"]) == [0.5, *[n / 100 for n in range(1, 10)]]
+
+
 def test_replayed_batch_adds_no_rows(spark, scratch):
     topic_dir, silver, ckpt = f"{scratch}/topic", f"{scratch}/silver", f"{scratch}/ckpt"
     append_topic_file(spark, topic_dir, [tick(1, 0, "m", 0.2), tick(2, 1, "m", 0.3), tick(3, 2, "m", 0.1)])
