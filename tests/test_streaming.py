@@ -225,6 +225,26 @@ def test_window_streams_emit_every_closed_window(spark, small_dir):
     assert got.count() > 0 and same_bag(rounded(got), rounded(both.select(got.columns)))
 
 
+def test_window_join_keeps_one_row_per_window(spark, scratch):
+    windows, markets, locations = range(6), "abcde", "wxyz"
+    append_topic_file(spark, f"{scratch}/price", [tick(10 * w + i, 30 * w, m, 0.5) for w in windows for i, m in enumerate(markets)])
+    observed = []
+    for w in windows:
+        time = T0 + dt.timedelta(minutes=30 * w)
+        for i, location in enumerate(locations):
+            body = json.dumps({"ts": time.isoformat(), "location_id": location, "windSpeed": 5.0})
+            observed.append((10 * w + i, 0, time, body.encode()))
+    append_topic_file(spark, f"{scratch}/weather", observed)
+    streams = [jobs.windowed_topic_stream(spark, f"{scratch}/{kind}", kind) for kind in ("price", "weather")]
+    query = jobs._append(jobs.window_join_stream(*streams), f"{scratch}/out", f"{scratch}/ckpt", DRAIN, "joined_windows")
+    run_to_completion(query)
+    operators = [o for progress in query.recentProgress for o in json.loads(progress.json)["stateOperators"]]
+    met = sum(o["numRowsUpdated"] for o in operators if o["operatorName"] == "symmetricHashJoin")
+    closed = spark.read.parquet(f"{scratch}/out").groupBy("window_ts").count().collect()
+    assert len(closed) >= 4 and {r["count"] for r in closed} == {len(markets) * len(locations)}
+    assert met <= 2 * len(windows)
+
+
 def test_far_future_tick_does_not_stop_windows(spark, scratch):
     topic_dir, out, ckpt = f"{scratch}/topic", f"{scratch}/windows", f"{scratch}/ckpt"
     junk = json.dumps({"ts": "2099-01-01T00:00:00Z", "market_id": "m", "token_id": "1", "yes_price": 0.9})
