@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidewire.plans import jobs, layers, queries
+from tidewire.sources import tables
 from tidewire.sources.tables import count_files, read_table
 
 
@@ -54,6 +55,19 @@ def test_compaction_keeps_rows_and_cuts_files(spark, scratch, small_dir):
     assert count_files(spark, f"{scratch}/compacted/price_changes") < count_files(spark, source)
 
 
+def test_compaction_moves_no_rows(spark, scratch, monkeypatch):
+    plans, write = [], tables._write
+
+    def written(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(tables, "_write", written)
+    spark.range(1000).repartition(20).write.parquet(f"{scratch}/many")
+    assert tables.compact_table(spark, f"{scratch}/many", f"{scratch}/few") == 1000
+    assert "Exchange" not in plans[0] and count_files(spark, f"{scratch}/few") == 1
+
+
 def test_day_partitioned_silver_prunes_days(spark, scratch, small_dir):
     path = f"{scratch}/silver_by_day"
     written = jobs.build_silver_ticks(layers.bronze_ticks(spark, small_dir), path, by_day=True)
