@@ -38,7 +38,9 @@ def reconcile_ticks(bronze_ticks: DataFrame) -> DataFrame:
     """
     ticks = with_clean_market(bronze_ticks).dropna(subset=["market_id", "event_time", "yes_price"])
     live = F.col("seq").isNotNull()
-    hourly = ticks.withColumn("_hour", utc_hour_start(F.col("event_time"))).repartition("market_id", "_hour")
+    # Adaptive execution would size tasks by the packed rows, which take far more memory when grouped.
+    tasks = int(bronze_ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hourly = ticks.withColumn("_hour", utc_hour_start(F.col("event_time"))).repartition(tasks, "market_id", "_hour")
     merged = hourly.groupBy("market_id", "_hour", "event_time", "yes_price").agg(
         F.count_if(live).alias("_live"), F.count_if(~live).alias("_archived")
     )
