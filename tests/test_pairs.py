@@ -54,6 +54,20 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of_results(df) -> int:
+    """Shuffles between the point where series are laid out into pairs and the rows of ``df``."""
+    plans = [(df._jdf.queryExecution().executedPlan(), 0)]
+    while plans:
+        plan, shuffles = plans.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plan = plan.executedPlan()
+        if plan.nodeName() == "Generate" and "explode(_p" in plan.verboseString(1000):
+            return shuffles
+        shuffles += plan.nodeName() == "Exchange"
+        plans += [(plan.children().apply(i), shuffles) for i in range(plan.children().size())]
+    raise AssertionError("no series are laid out into pairs")
+
+
 def test_lagged_correlation_moves_no_windows(spark):
     found = stats.lagged_cross_correlation(price_windows(spark), weather_windows(spark), max_lag=2)
     assert rows_moved(found) < MARKETS * WINDOWS
@@ -78,6 +92,11 @@ def test_fit_moves_no_windows(spark):
     assert found.where("slope IS NOT NULL").count() == MARKETS * LOCATIONS
 
 
+def test_fits_stay_where_their_series_met(spark):
+    pairs = stats.price_pressure_pairs(price_windows(spark), weather_windows(spark))
+    assert shuffles_of_results(stats.linear_fit(pairs)) == 0
+
+
 def test_trend_line_moves_no_windows(spark):
     found = stats.trend_line(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
     assert rows_moved(found) < MARKETS * WINDOWS
