@@ -103,6 +103,11 @@ def test_trend_line_moves_no_windows(spark):
     assert found.count() == 100 * MARKETS * LOCATIONS
 
 
+def test_trend_lines_stay_where_their_series_met(spark):
+    pairs = stats.price_pressure_pairs(price_windows(spark), weather_windows(spark))
+    assert shuffles_of_results(stats.trend_line(pairs)) == 0
+
+
 def test_headline_correlation_is_of_whole_series(spark):
     found = stats.headline_metrics(price_windows(spark), weather_windows(spark))
     assert found.where("r IS NOT NULL").count() == MARKETS * LOCATIONS
