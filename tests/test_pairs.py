@@ -126,6 +126,10 @@ def test_prices_by_severity_move_no_windows(spark):
     assert found.agg(F.sum("windows")).first()[0] == MARKETS * LOCATIONS * WINDOWS
 
 
+def test_prices_by_severity_stay_where_their_series_met(spark):
+    assert shuffles_of_results(gold.severity_window_prices(price_windows(spark), weather_windows(spark))) == 0
+
+
 def silver_rows(spark):
     """Price changes and observations, one for every window."""
     time = F.timestamp_seconds("window_ts").alias("event_time")
