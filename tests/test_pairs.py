@@ -114,6 +114,11 @@ def test_headline_correlation_is_of_whole_series(spark):
     assert "_market_part" in plan_of(found)
 
 
+def test_headline_metrics_join_markets_once(spark):
+    found = stats.headline_metrics(price_windows(spark), weather_windows(spark))
+    assert shuffles_of_results(found) <= 2
+
+
 def test_metric_text_is_of_whole_series(spark):
     found = stats.dashboard_metric_text(stats.headline_metrics(price_windows(spark), weather_windows(spark)))
     assert found.where("r_text IS NOT NULL").count() == MARKETS * LOCATIONS
