@@ -125,6 +125,11 @@ def test_metric_text_is_of_whole_series(spark):
     assert "_market_part" in plan_of(found)
 
 
+def test_metric_text_joins_markets_once(spark):
+    found = stats.dashboard_metric_text(stats.headline_metrics(price_windows(spark), weather_windows(spark)))
+    assert shuffles_of_results(found) <= 2
+
+
 def test_prices_by_severity_move_no_windows(spark):
     found = gold.severity_window_prices(price_windows(spark), weather_windows(spark))
     assert rows_moved(found) < MARKETS * WINDOWS
