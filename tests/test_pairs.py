@@ -80,6 +80,13 @@ def test_strongest_lag_moves_no_windows(spark):
     assert found.count() == MARKETS * LOCATIONS
 
 
+def test_two_lags_of_a_pair_are_grouped(spark):
+    lagged = stats.lagged_cross_correlation(price_windows(spark), weather_windows(spark), max_lag=4)
+    kept = lagged.mapInPandas(stats.strongest_lags, lagged.schema).groupBy("market_id", "location_id").count()
+    assert {r["count"] <= 2 for r in kept.collect()} == {True}
+    assert lagged.count() == 9 * MARKETS * LOCATIONS
+
+
 def test_correlation_moves_no_windows(spark):
     found = stats.correlation(stats.price_pressure_pairs(price_windows(spark), weather_windows(spark)))
     assert rows_moved(found) < MARKETS * WINDOWS
