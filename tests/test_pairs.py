@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import gold, stats, storms, timing
 from tidewire.plans import jobs, rebuild
-from tidewire.sources.tables import overwrite_table
+from tidewire.sources.tables import _table_bytes, overwrite_table
 
 MARKETS, LOCATIONS, WINDOWS = 6, 5, 400
 
@@ -215,3 +215,13 @@ def test_preview_pairs_only_the_first_windows(spark):
     assert signals.count() == 10 * MARKETS * LOCATIONS
     everything = gold.preview(gold.market_weather_signals(ticks, observations), "window_ts", "location_id", "market_id")
     assert gold.preview(signals, "window_ts", "location_id", "market_id").collect() == everything.collect()
+
+
+def test_rebuilt_tables_store_repeated_markets_small(spark, scratch):
+    markets = F.explode(F.sequence(F.lit(0), F.lit(2999)))
+    pairs = spark.range(0, 100, 1, 1).select("id", markets.alias("market")).withColumn("price", F.hash("market") / 7.0)
+    sizes = []
+    for name, options in (("default", None), ("rebuilt", rebuild.COMPRESSION)):
+        assert overwrite_table(pairs, f"{scratch}/{name}", options=options) == 300_000
+        sizes.append(_table_bytes(spark, f"{scratch}/{name}"))
+    assert sizes[1] < sizes[0]
