@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import decode
 from tidewire.schemas import SILVER_TICKS, TOPIC_LOG
-from tidewire.streaming import jobs, price_state
+from tidewire.streaming import jobs, price_state, runs
 from tidewire.streaming.runs import run_to_completion
 
 UTC = dt.timezone.utc
@@ -128,6 +128,37 @@ def test_busy_market_leaves_in_chunks(monkeypatch):
     assert list(found["prev_price"]) == [0.5, *[n / 100 for n in range(1, 10)]]
 
 
+BUSY_TICKS = 20
+
+
+@pytest.fixture()
+def busy_dir(spark, scratch, monkeypatch):
+    """Tables with one busy market and the onset of one gale; comparing its ticks fails
+    if the state of a market meets more than one of them per block of four offsets."""
+
+    def limited(key, batches, *more, carry=price_state._carry_previous_price):
+        batches = list(batches)
+        assert sum(map(len, batches)) <= BUSY_TICKS // 4 + 1
+        return carry(key, iter(batches), *more)
+
+    monkeypatch.setattr(price_state, "BLOCK_OFFSETS", 4, raising=False)
+    monkeypatch.setattr(price_state, "_carry_previous_price", limited)
+    append_topic_file(spark, f"{scratch}/price_messages.parquet", [tick(n, n, "busy", busy_price(n)) for n in range(BUSY_TICKS)])
+    wind = [{"ts": (T0 + dt.timedelta(hours=n)).isoformat(), "location_id": "pier", "windSpeed": 5.0 + 15 * n} for n in (0, 1)]
+    observed = [(n, 0, T0 + dt.timedelta(hours=n), json.dumps(w).encode()) for n, w in enumerate(wind)]
+    append_topic_file(spark, f"{scratch}/weather_messages.parquet", observed)
+    return scratch
+
+
+def busy_price(n):
+    return (n * 7 % 20 + 1) / 100
+
+
+def test_busy_market_meets_its_state_once_a_block(spark, busy_dir):
+    found = {r.seq: r.prev_price for r in runs.stream_price_changes(spark, busy_dir).collect()}
+    assert found == {n: busy_price(n - 1) for n in range(1, BUSY_TICKS)}
+
+
 def test_replayed_batch_adds_no_rows(spark, scratch):
     topic_dir, silver, ckpt = f"{scratch}/topic", f"{scratch}/silver", f"{scratch}/ckpt"
     append_topic_file(spark, topic_dir, [tick(1, 0, "m", 0.2), tick(2, 1, "m", 0.3), tick(3, 2, "m", 0.1)])
@@ -180,7 +211,6 @@ def same_bag(a, b):
 def test_stream_results_equal_their_batch_definitions(spark, small_dir):
     from tidewire.operators import gold, silver
     from tidewire.plans import queries
-    from tidewire.streaming import runs
 
     assert same_bag(runs.stream_enrich_observations(spark, small_dir), queries.silver_observations(spark, small_dir))
     assert same_bag(
@@ -212,7 +242,6 @@ def until_watermark(windows, *streams):
 def test_window_streams_emit_every_closed_window(spark, small_dir):
     from tidewire.operators import silver, windows
     from tidewire.plans import layers
-    from tidewire.streaming import runs
 
     ticks, obs = layers.bronze_ticks(spark, small_dir), layers.live_observations(spark, small_dir)
     prices, weather = windows.tick_windows(silver.valid_ticks(ticks)), windows.observation_windows(obs)
