@@ -159,6 +159,11 @@ def test_busy_market_meets_its_state_once_a_block(spark, busy_dir):
     assert found == {n: busy_price(n - 1) for n in range(1, BUSY_TICKS)}
 
 
+def test_moves_of_a_busy_market_are_compared_in_blocks(spark, busy_dir):
+    found = sorted((r.event_time.minute, r.yes_price) for r in runs.stream_significant_moves(spark, busy_dir).collect())
+    assert found == [(n, busy_price(n)) for n in range(1, BUSY_TICKS)]
+
+
 def test_replayed_batch_adds_no_rows(spark, scratch):
     topic_dir, silver, ckpt = f"{scratch}/topic", f"{scratch}/silver", f"{scratch}/ckpt"
     append_topic_file(spark, topic_dir, [tick(1, 0, "m", 0.2), tick(2, 1, "m", 0.3), tick(3, 2, "m", 0.1)])
