@@ -170,6 +170,11 @@ def test_summary_of_a_busy_market_is_compared_in_blocks(spark, busy_dir):
     assert found == {"UP": ups, "DOWN": BUSY_TICKS - 1 - ups}
 
 
+def test_moves_before_gales_of_a_busy_market_are_compared_in_blocks(spark, busy_dir):
+    found = sorted((r.seq, r.onset_seq) for r in runs.stream_moves_before_gales(spark, busy_dir).collect())
+    assert found == [(n, 1) for n in range(1, BUSY_TICKS)]
+
+
 def test_replayed_batch_adds_no_rows(spark, scratch):
     topic_dir, silver, ckpt = f"{scratch}/topic", f"{scratch}/silver", f"{scratch}/ckpt"
     append_topic_file(spark, topic_dir, [tick(1, 0, "m", 0.2), tick(2, 1, "m", 0.3), tick(3, 2, "m", 0.1)])
